@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import reports, star
-from salesmart.sources.staging import read_staging
+from salesmart.plans import analytics, customers, estimates, forecast, loading, quality, refresh, reports, star
+from salesmart.session import work_dir
+from salesmart.sources import files as files_source
+from salesmart.sources.staging import read_staging, read_table
+from salesmart.sources.tables import Warehouse
 
 
 class StarInputs:
@@ -163,3 +166,206 @@ def rpt_rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_reviewed(StarInputs(spark, data_dir).products)
+
+
+# Sales analytics ---------------------------------------------------------
+
+def rpt_revenue_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_by_season(read_staging(spark, data_dir))
+
+
+def rpt_revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_by_weekday(read_staging(spark, data_dir))
+
+
+def rpt_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_sellers(read_staging(spark, data_dir))
+
+
+def rpt_revenue_by_pet_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_by_pet_type(read_staging(spark, data_dir))
+
+
+def rpt_category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_monthly_growth(read_staging(spark, data_dir))
+
+
+def rpt_rolling_3_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_3_month_revenue(read_staging(spark, data_dir))
+
+
+def rpt_top_3_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_3_products_per_category(read_staging(spark, data_dir))
+
+
+def rpt_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_rfm(read_staging(spark, data_dir))
+
+
+def rpt_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(read_staging(spark, data_dir))
+
+
+def rpt_store_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.store_rank_in_country(read_staging(spark, data_dir))
+
+
+def rpt_yoy_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.yoy_category_growth(read_staging(spark, data_dir))
+
+
+def rpt_customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_age_bands(read_staging(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_price_history(read_staging(spark, data_dir))
+
+
+# Estimates and customer analytics ----------------------------------------
+
+def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_country(read_staging(spark, data_dir))
+
+
+def approx_sale_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_sale_price_quantiles(read_staging(spark, data_dir))
+
+
+def approx_top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_stores(read_staging(spark, data_dir))
+
+
+def sample_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sample_sales_by_country(read_staging(spark, data_dir))
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_identity_resolution(read_staging(spark, data_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_segments_kmeans(read_staging(spark, data_dir))
+
+
+def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.revenue_trend_forecast(read_staging(spark, data_dir))
+
+
+# Data quality ------------------------------------------------------------
+
+def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_id_conflicts(star.dim_customers(read_staging(spark, data_dir)))
+
+
+def store_lookup_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = read_staging(spark, data_dir)
+    return quality.store_lookup_ambiguity(sources, star.dim_stores(sources))
+
+
+def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_staging_rows(read_staging(spark, data_dir))
+
+
+def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staging_column_profile(read_staging(spark, data_dir))
+
+
+def price_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_consistency(read_staging(spark, data_dir))
+
+
+def expired_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.expired_product_sales(read_staging(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = StarInputs(spark, data_dir)
+    return quality.revenue_reconciliation(s.sources, s.fact)
+
+
+# Export files and loaders ------------------------------------------------
+
+def _exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_rows")
+
+
+def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, _ = _exports(spark, data_dir)
+    return files_source.route_files(files)
+
+
+def load_source1_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the strict load commits; the bad file that stops it (if any) is logged by the refresh job."""
+    rows, _ = loading.load_source1_strict(*_exports(spark, data_dir))
+    return rows
+
+
+def load_source2_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_source2_lenient(*_exports(spark, data_dir))
+
+
+def strict_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.strict_violations(*_exports(spark, data_dir))
+
+
+def late_records_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.late_records_per_file(*_exports(spark, data_dir))
+
+
+def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.clean_dates(_exports(spark, data_dir)[1])
+
+
+def clean_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.clean_floats(_exports(spark, data_dir)[1])
+
+
+def clean_ints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.clean_ints(_exports(spark, data_dir)[1])
+
+
+def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.clean_strings(_exports(spark, data_dir)[1])
+
+
+# Warehouse jobs that write -----------------------------------------------
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    location = work_dir(spark, purpose)
+    return Warehouse(spark, location, database=f"salesmart_{location.rsplit('-', 1)[-1]}").ensure()
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.build_star(read_staging(spark, data_dir), _warehouse(spark, "star"))
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "reports")
+    refresh.build_star(read_staging(spark, data_dir), wh)
+    return refresh.build_reports(wh)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.full_refresh(*_exports(spark, data_dir), _warehouse(spark, "refresh"))
+
+
+def fact_sales_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "export")
+    refresh.build_star(read_staging(spark, data_dir), wh)
+    return refresh.export_fact_by_month(wh.read("fact_sales"), work_dir(spark, "fact-export"))
+
+
+def jdbc_staging_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
+                           table: str = "MOCK_DATA", num_partitions: int = 4) -> DataFrame:
+    """Append source-1 staging to a JDBC table and read it back in ranges of id.
+
+    Without ``url`` the job uses an embedded in-memory database that only this
+    process can see, which serves for trying the job out.
+    """
+    from salesmart.sources import jdbc
+    embedded = url is None
+    target = url or f"jdbc:derby:memory:salesmart_{work_dir(spark, 'jdbc').rsplit('-', 1)[-1]};create=true"
+    rows = read_staging(spark, data_dir)[1]
+    jdbc.jdbc_append(rows, target, table, declare_text=not embedded)
+    return jdbc.jdbc_read_ranges(spark, target, table, "id", num_partitions)
