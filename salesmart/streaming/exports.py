@@ -12,8 +12,7 @@ from salesmart.functions.cleaning import clean_date, clean_float, clean_string
 from salesmart.plans.loading import lenient_value, strict_value, strict_violation
 from salesmart.schema import FIELDS, STAGING_SCHEMA
 from salesmart.sources.files import route
-from salesmart.streaming.landing import (BATCH_COLUMN, batch_writer, latest_per_key, read_batches, read_landing,
-                                         run_available)
+from salesmart.streaming.landing import BATCH_COLUMN, batch_writer, read_batches, read_landing, run_available
 
 INGESTED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("source", T.IntegerType())]
                                + list(STAGING_SCHEMA.fields))
@@ -100,39 +99,56 @@ STORE_DAY_SCHEMA = T.StructType([T.StructField("store_name", T.StringType()),
                                  T.StructField("revenue", T.DecimalType(20, 2))])
 
 
+PROGRESS_SCHEMA = T.StructType([T.StructField("latest_date", T.DateType()),
+                                T.StructField("records", T.LongType()),
+                                T.StructField("late_records", T.LongType())])
+
+
 def daily_store_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        files_per_batch: int = 1) -> tuple[DataFrame, list[int]]:
+                        files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Orders and revenue per store and day from source-2 files, dropping records that arrive too late.
 
-    The watermark trails the latest sale date seen in earlier batches. Spark
-    drops rows at or below the watermark, and a record is late when it is
-    strictly more than 30 days before that date, so the delay is 31 days
-    (dates are whole days). Aggregation state below the watermark is
-    discarded. Returns the result and the late-row count of every batch.
+    A record is late when its date is more than 30 days before the latest
+    date of all earlier arrivals. Spark's own watermark drops late rows with
+    the previous batch's watermark (one batch behind this rule), so the rule
+    is applied in each micro-batch: every batch records the latest date it
+    saw, the next batch reads the maximum of those records as its cutoff, and
+    each batch writes its per-(store, day) deltas under its batch id. A
+    replayed batch rewrites the same deltas, and the result is their sum.
+    Keys dated before the cutoff can no longer change. Returns the result and
+    the per-batch progress (latest date, records, late records).
     """
+    base = out.rstrip("/")
     cents = F.round(clean_float(F.col("sale_total_price")) * 100)
     money = F.when(F.isnan(cents) | (F.abs(cents) == F.lit(float("inf"))), F.lit(0)).otherwise(cents)
-    rows = (read_landing(spark, landing, files_per_batch)
-            .where(F.col("is_record") & (route(F.col("file_name")) == 2))
-            .select(clean_string(F.col("store_name")).alias("store_name"),
-                    clean_string(F.col("store_city")).alias("store_city"),
-                    clean_string(F.col("store_country")).alias("store_country"),
-                    clean_date(F.col("sale_date")).alias("_date"),
-                    money.try_cast("decimal(20,0)").alias("_cents"))
-            .where(F.col("_date").isNotNull())
-            .withColumn("event_time", F.col("_date").cast("timestamp"))
-            .withWatermark("event_time", f"{LATE_AFTER_DAYS + 1} days"))
-    agg = rows.groupBy("store_name", "store_city", "store_country", "event_time").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("_cents").alias("_cents"))
 
-    def build(batch: DataFrame) -> DataFrame:
-        return batch.select("store_name", "store_city", "store_country",
-                            F.to_date("event_time").alias("sale_date"), "orders",
-                            (F.col("_cents") / 100).cast("decimal(20,2)").alias("revenue"))
-
-    query = run_available(agg.writeStream.outputMode("update").foreachBatch(batch_writer(out, build))
-                          .option("checkpointLocation", checkpoint))
-    dropped = [sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-               for p in (query.recentProgress or [])]
-    batches = read_batches(spark, out, _schema(STORE_DAY_SCHEMA))
-    return latest_per_key(batches, STORE_DAY_KEYS), dropped
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.where(F.col("is_record") & (route(F.col("file_name")) == 2))
+                .select(clean_string(F.col("store_name")).alias("store_name"),
+                        clean_string(F.col("store_city")).alias("store_city"),
+                        clean_string(F.col("store_country")).alias("store_country"),
+                        clean_date(F.col("sale_date")).alias("sale_date"),
+                        money.try_cast("decimal(20,0)").alias("_cents"))
+                .where(F.col("sale_date").isNotNull())).persist()
+        earlier = read_batches(spark, f"{base}/progress", _schema(PROGRESS_SCHEMA))
+        latest = earlier.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest_date")).first()[0]
+        late = (F.col("sale_date") < F.date_sub(F.lit(latest), LATE_AFTER_DAYS)) if latest else F.lit(False)
+        marked = rows.withColumn("_late", late)
+        (marked.where(~F.col("_late")).groupBy(*STORE_DAY_KEYS)
+         .agg(F.count(F.lit(1)).alias("orders"), F.sum("_cents").alias("_cents"))
+         .write.mode("overwrite").parquet(f"{base}/deltas/{BATCH_COLUMN}={batch_id}"))
+        (marked.agg(F.max("sale_date").alias("latest_date"), F.count(F.lit(1)).alias("records"),
+                    F.count(F.when(F.col("_late"), F.lit(1))).alias("late_records"))
+         .write.mode("overwrite").parquet(f"{base}/progress/{BATCH_COLUMN}={batch_id}"))
+        rows.unpersist()
+
+    run_available(read_landing(spark, landing, files_per_batch).writeStream
+                  .foreachBatch(process).option("checkpointLocation", checkpoint))
+    delta_schema = T.StructType([f for f in STORE_DAY_SCHEMA.fields if f.name != "revenue"]
+                                + [T.StructField("_cents", T.DecimalType(30, 0))])
+    deltas = read_batches(spark, f"{base}/deltas", delta_schema)
+    result = deltas.groupBy(*STORE_DAY_KEYS).agg(
+        F.sum("orders").cast("long").alias("orders"),
+        (F.sum("_cents") / 100).cast("decimal(20,2)").alias("revenue"))
+    progress = read_batches(spark, f"{base}/progress", _schema(PROGRESS_SCHEMA))
+    return result, progress
