@@ -9,6 +9,8 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, customers, estimates, forecast, loading, quality, refresh, reports, star
@@ -24,7 +26,7 @@ class StarInputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.sources = read_staging(spark, data_dir)
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
         return star.dim_stores(self.sources)
 

@@ -6,6 +6,11 @@ each partition, and numbered by position; each partition's offset is the
 running total of the sizes of the partitions before it. The offsets table has
 one row per partition, so broadcasting it is bounded by the partition count,
 not by the data.
+
+The sorted, position-tagged rows are checkpointed to the shared checkpoint
+folder before they are counted and numbered, so both uses read one
+materialisation: the plan is not run twice, and a lost executor cannot make
+the two uses see different partitionings.
 """
 
 from __future__ import annotations
@@ -31,7 +36,8 @@ def dense_ids(df: DataFrame, order: list[Column], name: str, num_partitions: int
     tagged = (ranged
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT))
+              .checkpoint(eager=True))
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))

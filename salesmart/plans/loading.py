@@ -79,13 +79,13 @@ def routed(files: DataFrame) -> DataFrame:
     return files.join(route_files(files), "file_name")
 
 
-def strict_violations(files: DataFrame, records: DataFrame) -> DataFrame:
+def strict_violations(files: DataFrame, records: DataFrame, sources: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Every value of a routed file that a strict load would reject, with how many records carry it.
 
     Each record is checked field by field in one projection; only the
     violations are exploded, so clean records produce no extra rows.
     """
-    chosen = routed(files).where(F.col("source").isNotNull()).select("file_name", "header")
+    chosen = routed(files).where(F.col("source").isin(*sources)).select("file_name", "header")
     recs = records.join(chosen.select("file_name"), "file_name")
     checks = F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).alias("value"),
                                 strict_violation(f).alias("reason")) for f in FIELDS])
@@ -106,9 +106,8 @@ def strict_violations(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def first_bad_source1_file(files: DataFrame, records: DataFrame) -> str | None:
     """Name of the first source-1 file (in name order) that breaks the strict rules, if any."""
-    v = strict_violations(files, records)
-    s1 = routed(files).where(F.col("source") == 1).select("file_name")
-    return v.join(s1, "file_name").agg(F.min("file_name")).first()[0]
+    v = strict_violations(files, records, sources=(1,))
+    return v.agg(F.min("file_name")).first()[0]
 
 
 def load_source1_strict(files: DataFrame, records: DataFrame) -> tuple[DataFrame, str | None]:
