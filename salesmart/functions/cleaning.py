@@ -18,14 +18,10 @@ _EDGE_WS = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
 # A float as Python's float() spells it: sign, digits with single underscores,
 # optional point and fraction, optional exponent.
 _DIGITS = r"[0-9](?:_?[0-9])*"
-_FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 _NAN = r"(?i)^[+-]?nan$"
 _INF = r"(?i)^\+?inf(?:inity)?$"
 _NEG_INF = r"(?i)^-inf(?:inity)?$"
 
-INT32_MIN = -(2 ** 31)
-INT32_MAX = 2 ** 31 - 1
-
 
 def strip_ws(c: Column) -> Column:
     """Remove surrounding Unicode white space."""
@@ -42,17 +38,21 @@ def clean_string(c: Column) -> Column:
     return F.when(is_blank(c), F.lit("")).otherwise(c)
 
 
+_PADDED_FLOAT = rf"(?U)^{_WS_CLASS}*[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?{_WS_CLASS}*$"
+_WS_OR_UNDERSCORE = rf"(?U){_WS_CLASS}|_"
+
+
 def lenient_float(c: Column) -> Column:
     """The double a text spells, or NULL when it spells none.
 
     Accepts what Python's float() accepts: surrounding white space, single
     underscores between digits, exponents, and nan / inf / infinity in any case.
+    The common case costs one match and one replacement.
     """
-    t = strip_ws(c)
-    return (F.when(t.rlike(_FLOAT), F.regexp_replace(t, "_", "").try_cast("double"))
-            .when(t.rlike(_NAN), F.lit(float("nan")))
-            .when(t.rlike(_INF), F.lit(float("inf")))
-            .when(t.rlike(_NEG_INF), F.lit(float("-inf"))))
+    return (F.when(c.rlike(_PADDED_FLOAT), F.regexp_replace(c, _WS_OR_UNDERSCORE, "").try_cast("double"))
+            .when(strip_ws(c).rlike(_NAN), F.lit(float("nan")))
+            .when(strip_ws(c).rlike(_INF), F.lit(float("inf")))
+            .when(strip_ws(c).rlike(_NEG_INF), F.lit(float("-inf"))))
 
 
 def clean_float(c: Column) -> Column:
@@ -61,17 +61,18 @@ def clean_float(c: Column) -> Column:
 
 
 def clean_int(c: Column) -> Column:
-    """Lenient integer: the float truncated toward zero; 0 for junk, NaN, infinity or overflow."""
-    v = lenient_float(c)
-    ok = ~F.isnan(v) & (v > F.lit(INT32_MIN - 1)) & (v < F.lit(INT32_MAX + 1))
-    return F.coalesce(F.when(ok, v.try_cast("long").try_cast("int")), F.lit(0))
+    """Lenient integer: the float truncated toward zero; 0 for junk, NaN, infinity or overflow.
+
+    NaN, infinities and out-of-range values fail the casts, so the parse is
+    written once.
+    """
+    return F.coalesce(lenient_float(c).try_cast("long").try_cast("int"), F.lit(0))
 
 
 def clean_decimal(c: Column, precision: int, scale: int) -> Column:
     """Lenient decimal: the float rounded half away from zero to the scale; 0 when unrepresentable."""
-    v = clean_float(c)
-    dec = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v.try_cast(f"decimal({precision},{scale})"))
-    return F.coalesce(dec, F.lit(0).cast(f"decimal({precision},{scale})"))
+    return F.coalesce(lenient_float(c).try_cast(f"decimal({precision},{scale})"),
+                      F.lit(0).cast(f"decimal({precision},{scale})"))
 
 
 def _ymd_date(y: Column, m: Column, d: Column) -> Column:
