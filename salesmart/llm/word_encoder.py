@@ -11,6 +11,8 @@ import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ID = np.dtype("<u4")
+# An apostrophe is not among them: it can join a word's last letters.
+_MARKS = b'.,;:!?*$%&#|"()-'
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -34,13 +36,43 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remember, self.longest, self.block = remember, longest, block
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
-    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+    def _encode_each(self, words: list[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return {w: array("I", e.ids).tobytes() for w, e in zip(words, encoded, strict=True)}
 
+    def _encode_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words of letters as one text, which is faster; the last token of each is marked as a word's end."""
+        joined = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.closes_word[joined]) + 1 if joined else []
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        ids, ends = array("I", joined).tobytes(), [0, *(4 * np.asarray(ends)).tolist()]
+        return {w: ids[a:b] for w, a, b in zip(words, ends, ends[1:], strict=False)}
+
+    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of new words. Marks after a word of letters are tokens of their own, so its letters are looked up."""
+        ids, letters, marked, other = {}, set(), [], []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if not stem.decode().isalpha():
+                other.append(word)
+                continue
+            if stem != word:
+                marked.append((word, stem))
+            if stem not in self.young and stem not in self.old:
+                letters.add(stem)
+        tails = {word[len(stem):] for word, stem in marked}
+        ids = self._encode_letters(list(letters)) | self._encode_each([*other, *tails])
+        for word, stem in marked:
+            ids[word] = (ids.get(stem) or self.young.get(stem) or self.old[stem]) + ids[word[len(stem):]]
+        return ids
+
     def _blocks(self, texts: list[bytes]) -> Iterator[list[bytes]]:
         part, size = [], 0
         for text in texts:

@@ -35,7 +35,7 @@ def small_encoder() -> WordEncoder:
     return WordEncoder(tokenizer_path(), remember=3, block=20)
 
 
-@given(st.lists(st.text(max_size=40) | st.sampled_from(["<|endoftext|> A", "ΑΣ Σ", "é", "a\x1cb", "x" * 60]), max_size=5))
+@given(st.lists(st.text(max_size=40) | st.sampled_from(["<|endoftext|> A", "ΑΣ Σ", "é", "a\x1cb", "x" * 60, "ab, cd.", "it's.", "ª,", "ǅ!", "1,"]), max_size=5))
 def test_words_encode_like_whole_texts(texts):
     encoder = small_encoder()
     tokenizer, encoder.young, encoder.old = encoder.tokenizer, {}, {}
