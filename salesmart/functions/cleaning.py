@@ -16,8 +16,9 @@ _BLANK = rf"(?U)^{_WS_CLASS}*$"
 _EDGE_WS = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
 
 # A float as Python's float() spells it: sign, digits with single underscores,
-# optional point and fraction, optional exponent.
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# optional point and fraction, optional exponent. Possessive, so that very long
+# numbers need no backtracking.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _NAN = r"(?i)^[+-]?nan$"
 _INF = r"(?i)^\+?inf(?:inity)?$"
 _NEG_INF = r"(?i)^-inf(?:inity)?$"
@@ -81,9 +82,10 @@ def _ymd_date(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-_MDY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_MDY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+# \z is the very end of the text; $ would also match before a final line break.
+_MDY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_MDY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def _group(c: Column, pattern: str, idx: int) -> Column:
@@ -106,9 +108,9 @@ def clean_date(c: Column) -> Column:
 
 
 # Strict parsing: what the strictly typed store accepts. Surrounding spaces are allowed.
-_STRICT_INT = r"^[+-]?[0-9]+$"
-_STRICT_DEC = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_STRICT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_STRICT_INT = r"^[+-]?[0-9]+\z"
+_STRICT_DEC = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_STRICT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _trim_spaces(c: Column) -> Column:

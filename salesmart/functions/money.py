@@ -19,7 +19,7 @@ def exact_mean_cents(total: Column, count: Column) -> Column:
 
     The quotient is taken on decimals, so no binary rounding enters.
     """
-    q = F.try_divide(total.cast(MONEY_SUM), count.cast("decimal(20,0)"))
+    q = F.try_divide(total, count.cast("decimal(20,0)"))
     return F.round(q, 2).cast(MONEY)
 
 

@@ -9,6 +9,7 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+import warnings
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -298,13 +299,15 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_source1_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the strict load commits; the bad file that stops it (if any) is logged by the refresh job."""
-    rows, _ = loading.load_source1_strict(*_exports(spark, data_dir))
+    """Rows the strict load commits; warns with the name of the bad file that stopped it, if any."""
+    rows, first_bad = loading.load_source1_strict(*_exports(spark, data_dir))
+    if first_bad is not None:
+        warnings.warn(f"strict load stopped at {first_bad}", loading.StrictLoadWarning, stacklevel=2)
     return rows
 
 
 def load_source2_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_source2_lenient(*_exports(spark, data_dir))
+    return loading.load_source2_lenient(_exports(spark, data_dir)[1])
 
 
 def strict_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,4 @@
-"""Connected components of a bipartite graph by iterated minimum labels.
-
-Nodes carry a comparable label; each round, every shared attribute takes the
-smallest label among its nodes and every node the smallest label among its
-attributes. Rounds repeat until no label changes, so the result is exact for
-any graph diameter. Each round is checkpointed to the shared checkpoint
-folder, which keeps the lineage short and survives lost executors.
-"""
+"""Connected components of a graph, as joins over its edges."""
 
 from __future__ import annotations
 
@@ -13,30 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(links: DataFrame, node: str, attr: str, label: str) -> DataFrame:
-    """Label every node with the smallest ``label`` of its component.
-
-    ``links`` has one row per (node, attribute) pair plus the node's own label;
-    nodes without attributes form singleton components and must appear with a
-    NULL attribute. Returns (node, component_label).
-    """
-    edges = links.select(node, attr).where(F.col(attr).isNotNull()).distinct().checkpoint()
-    labels = links.groupBy(node).agg(F.min(label).alias("_label")).checkpoint()
-    while True:
-        by_attr = (edges.join(labels, node)
-                   .groupBy(attr).agg(F.min("_label").alias("_attr_label")))
-        proposed = (edges.join(by_attr, attr)
-                    .groupBy(node).agg(F.min("_attr_label").alias("_new")))
-        nxt = (labels.join(proposed, node, "left")
-               .select(node, F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-                       (F.col("_new") < F.col("_label")).alias("_changed"))
-               .checkpoint())
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("_label", "component")
-
-
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
@@ -44,8 +13,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     neighbour to its larger neighbours, then to its smaller ones. Chains fold
     up, so the number of rounds grows with the logarithm of the longest one.
     The steps are joins against one row per node, which adaptive execution can
-    split where a node has very many edges. Returns (node, component) for all
-    nodes with an edge.
+    split where a node has very many edges. Each round is checkpointed, which
+    keeps the lineage short and survives lost executors. Returns (node,
+    component) for all nodes that an edge joins to another.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("u").agg(F.min("v").alias("low"))

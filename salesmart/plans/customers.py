@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.graph import min_label_components
+from salesmart.operators.graph import connected_components
 from salesmart.plans.analytics import customer_rfm
 from salesmart.sources.staging import sales
 
@@ -26,9 +26,12 @@ def customer_identity_resolution(sources: dict[int, DataFrame]) -> DataFrame:
     links = s.select(
         F.struct(F.col("source"), F.col("sale_customer_id").alias("id")).alias("node"),
         F.when(email != "", email).alias("email"),
-    ).distinct()
-    labelled = links.withColumn("label", F.col("node"))
-    comps = min_label_components(labelled, "node", "email", "label")
+    ).distinct().checkpoint()
+    # One link per customer and email, to the smallest customer with that email, connects the same persons.
+    smallest = links.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("node").alias("first"))
+    linked = connected_components(links.join(smallest, "email"), "node", "first")
+    comps = (links.select("node").distinct().join(linked, "node", "left")
+             .select("node", F.coalesce("component", "node").alias("component")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     out = comps.join(sizes, "component")
     person = F.concat(F.col("component.source").cast("string"), F.lit(":"), F.col("component.id").cast("string"))

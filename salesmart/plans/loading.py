@@ -11,6 +11,7 @@ ended before it.
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import cleaning as C
 from salesmart.schema import DATE_FIELDS, DECIMAL_FIELDS, FIELDS, INT_FIELDS, TEXT_FIELDS, text_limit
-from salesmart.sources.files import route_files
+from salesmart.sources.files import route, route_files
 
 
 class StrictLoadError(RuntimeError):
@@ -29,6 +30,10 @@ class StrictLoadError(RuntimeError):
         self.file_name = file_name
 
 
+class StrictLoadWarning(UserWarning):
+    """The strict load stopped early; the message names the bad file."""
+
+
 # Typing ------------------------------------------------------------------
 
 def strict_value(field: str) -> Column:
@@ -105,25 +110,29 @@ def strict_violations(files: DataFrame, records: DataFrame, sources: tuple[int,
 
 
 def first_bad_source1_file(files: DataFrame, records: DataFrame) -> str | None:
-    """Name of the first source-1 file (in name order) that breaks the strict rules, if any."""
-    v = strict_violations(files, records, sources=(1,))
-    return v.agg(F.min("file_name")).first()[0]
+    """Name of the first source-1 file (in name order) that breaks the strict rules, if any.
+
+    Only the smallest name leaves each task, so nothing but names is shuffled.
+    """
+    source1 = route(F.col("file_name")) == 1
+    breaks = reduce(operator.or_, (strict_violation(f).isNotNull() for f in FIELDS))
+    lacks = F.size(F.array_except(F.array(*[F.lit(f) for f in FIELDS]), F.col("header"))) > 0
+    bad = records.where(source1 & breaks).select("file_name").unionAll(files.where(source1 & lacks).select("file_name"))
+    return bad.agg(F.min("file_name")).first()[0]
 
 
 def load_source1_strict(files: DataFrame, records: DataFrame) -> tuple[DataFrame, str | None]:
     """Typed rows of every source-1 file before the first bad one, and that file's name (or None)."""
     first_bad = first_bad_source1_file(files, records)
-    s1 = routed(files).where(F.col("source") == 1).select("file_name")
+    rows = records.where(route(F.col("file_name")) == 1)
     if first_bad is not None:
-        s1 = s1.where(F.col("file_name") < F.lit(first_bad))
-    rows = records.join(s1, "file_name").select(*[strict_value(f).alias(f) for f in FIELDS])
-    return rows, first_bad
+        rows = rows.where(F.col("file_name") < F.lit(first_bad))
+    return rows.select(*[strict_value(f).alias(f) for f in FIELDS]), first_bad
 
 
-def load_source2_lenient(files: DataFrame, records: DataFrame) -> DataFrame:
+def load_source2_lenient(records: DataFrame) -> DataFrame:
     """Typed rows of every source-2 file, missing or junk values replaced by defaults."""
-    s2 = routed(files).where(F.col("source") == 2).select("file_name")
-    return records.join(s2, "file_name").select(*[lenient_value(f).alias(f) for f in FIELDS])
+    return records.where(route(F.col("file_name")) == 2).select(*[lenient_value(f).alias(f) for f in FIELDS])
 
 
 # Cleaner reports: one row per distinct raw value --------------------------
@@ -159,7 +168,9 @@ LATE_AFTER_DAYS = 60
 
 def late_records_per_file(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file: records, readable sale dates, dates over 60 days before the file, and dates after it."""
-    written = files.select("file_name", F.to_date(F.col("modified_at")).alias("_written"))
+    # The calendar date in UTC, whatever the session's time zone.
+    days = F.floor(F.unix_micros("modified_at") / F.lit(86_400_000_000)).cast("int")
+    written = files.select("file_name", F.date_add(F.lit("1970-01-01").cast("date"), days).alias("_written"))
     r = records.select("file_name", C.clean_date(F.col("sale_date")).alias("_d")).join(written, "file_name")
     per_file = r.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"), F.count("_d").alias("dated"),
@@ -168,7 +179,3 @@ def late_records_per_file(files: DataFrame, records: DataFrame) -> DataFrame:
     out = files.select("file_name").join(per_file, "file_name", "left")
     return out.select("file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                      for c in ("records", "dated", "late", "future")]).orderBy("file_name")
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

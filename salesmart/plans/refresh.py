@@ -76,7 +76,7 @@ def full_refresh(files: DataFrame, records: DataFrame, wh: Warehouse) -> DataFra
     s1 = wh.truncate_reload(rows1, STAGING_TABLES[1], STAGING_SCHEMA)
     if first_bad is not None:
         raise StrictLoadError(first_bad)
-    s2 = wh.truncate_reload(load_source2_lenient(files, records), STAGING_TABLES[2], STAGING_SCHEMA)
+    s2 = wh.truncate_reload(load_source2_lenient(records), STAGING_TABLES[2], STAGING_SCHEMA)
     star_counts = build_star({1: s1, 2: s2}, wh)
     report_counts = build_reports(wh)
     return _counts(wh, list(STAGING_TABLES.values())).unionByName(star_counts).unionByName(report_counts)

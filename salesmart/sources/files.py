@@ -48,13 +48,6 @@ def route_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", route(F.col("file_name")).alias("source"))
 
 
-def routed_records(files: DataFrame, records: DataFrame, source: int) -> DataFrame:
-    """Records of the files routed to one source, with the file's header and modification time."""
-    chosen = route_files(files).where(F.col("source") == source).join(
-        files.select("file_name", "header", "modified_at"), "file_name")
-    return records.join(chosen, "file_name")
-
-
 # Header-bound CSV reading -------------------------------------------------
 
 _WIDTH = len(FIELDS)
@@ -64,7 +57,8 @@ _NULL_MARK = "\u0000"
 
 def _token_count(raw: Column) -> Column:
     """Number of fields in one raw CSV record: unquoted commas plus one."""
-    unquoted = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
+    # Possessive, so that long quoted texts need no backtracking.
+    unquoted = F.regexp_replace(raw, r'"(?:[^"]++|"")*+"', "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 

@@ -70,3 +70,14 @@ def test_cleaner_jobs_cover_every_raw_value(spark, sf01):
     dates = loading.clean_dates(rows)
     assert dates.count() == dates.select("raw").distinct().count()
     assert dates.where(F.col("raw").isNull()).count() <= 1
+
+
+def test_line_breaks_and_very_long_numbers(spark):
+    """Made-up fields: a date followed by a line break, and numbers of 20,000 digits."""
+    rows = [("1/2/2021\n",), ("1" * 20_000,), ("0." + "1" * 20_000,)]
+    c = F.col("raw")
+    got = spark.createDataFrame(rows, "raw string").select(
+        C.clean_date(c), C.clean_float(c), C.clean_int(c), C.strict_decimal_ok(c)).collect()
+    assert [r[0] for r in got] == [None] * 3
+    assert [r[1] for r in got] == [0.0, float("inf"), float("0." + "1" * 20)]
+    assert [r[2] for r in got] == [0, 0, 0]

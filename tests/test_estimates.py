@@ -134,3 +134,14 @@ def test_segments_cover_every_customer_once(spark, sf01):
     rfm = jobs.rpt_customer_rfm(spark, sf01).where("recency_days IS NOT NULL")
     assert seg.count() == rfm.count() == seg.select("customer_id", "source").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_sample_does_not_depend_on_input_splits(spark, sf01):
+    found = []
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found.append(sorted(map(str, jobs.sample_sales_by_country(spark, sf01).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and found[0]

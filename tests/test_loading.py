@@ -116,3 +116,25 @@ def test_late_records_per_file(spark, sf01):
     assert out.count() == files.count()
     total = out.agg(F.sum("records")).first()[0]
     assert total == read_table(spark, sf01, "csv_rows").count()
+
+
+def test_strict_load_names_the_bad_file(spark):
+    """Made-up files: the second one holds a word where a number belongs."""
+    header = list(FIELDS)
+    files = spark.createDataFrame([(f"exports/{b}/MOCK_DATA.csv", header) for b in "abc"], "file_name string, header array<string>")
+    good = {f: "1/2/2021" if f in DATE_FIELDS else "1" for f in FIELDS}
+    rows = [{"file_name": f"exports/{b}/MOCK_DATA.csv", **good, "product_price": price} for b, price in zip("abc", ["1", "x", "1"], strict=True)]
+    records = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["file_name", *FIELDS]))
+    loaded, bad = loading.load_source1_strict(files, records)
+    assert (loaded.count(), bad) == (1, "exports/b/MOCK_DATA.csv")
+
+
+def test_lateness_is_the_same_in_every_time_zone(spark, sf001):
+    found = []
+    for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found.append([tuple(r) for r in jobs.late_records_per_file(spark, sf001).collect()])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] == found[2]
