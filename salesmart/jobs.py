@@ -92,6 +92,16 @@ def rpt_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_category(s.fact, s.products)
 
 
+def rpt_top_10_products_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top products with each sale counted once, through the deduplicated product dimension."""
+    s = StarInputs(spark, data_dir)
+    return reports.top_10_products(s.fact, star.dim_products_dedup(s.sources))
+
+
+def customer_id_conflicts_by_source_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_id_conflicts_by_source_pair(star.dim_customers(read_staging(spark, data_dir)))
+
+
 def rpt_revenue_by_category_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StarInputs(spark, data_dir)
     return reports.revenue_by_category_dedup(s.fact, star.dim_products_dedup(s.sources))
@@ -355,6 +365,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(*_exports(spark, data_dir), _warehouse(spark, "refresh"))
 
 
+def refresh_from_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild everything from a folder of exported CSV files; returns the log of the run."""
+    return refresh.refresh_from_csv_folder(spark, folder, _warehouse(spark, "refresh"))
+
+
 def fact_sales_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "export")
     refresh.build_star(read_staging(spark, data_dir), wh)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.cleaning import is_blank
+from salesmart.functions.cleaning import is_blank, strip_ws
 from salesmart.functions.money import money_sum
 from salesmart.plans.star import UNKNOWN_STORE
 from salesmart.schema import DATE_FIELDS, DECIMAL_FIELDS, FIELDS, INT_FIELDS
@@ -32,6 +32,32 @@ def customer_id_conflicts(customers: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1).orderBy(F.col("rows").desc(), "customer_id", "source"))
 
 
+def customer_id_conflicts_by_source_pair(customers: DataFrame) -> DataFrame:
+    """Customer ids known to both sources whose attributes differ between them.
+
+    Counts the variants of each source, those in both, and the emails in both.
+    The sources' ways to store a missing value count as equal: NULL and blank
+    text as '', no age as 0.
+    """
+    def in_both(values: DataFrame, *by: str) -> DataFrame:
+        return values.groupBy("customer_id", *by).agg(
+            F.max((F.col("source") == 1).cast("int")).alias("in1"), F.max((F.col("source") == 2).cast("int")).alias("in2"))
+
+    missing = {c: F.lit("0" if c == "customer_age" else "") for c in CUSTOMER_ATTRIBUTES}
+    alike = customers.withColumns({c: F.when(is_blank(F.col(c).cast("string")), missing[c]).otherwise(F.col(c).cast("string"))
+                                   for c in CUSTOMER_ATTRIBUTES})
+    variants = in_both(alike, *CUSTOMER_ATTRIBUTES).groupBy("customer_id").agg(
+        F.sum("in1").alias("source1_variants"), F.sum("in2").alias("source2_variants"),
+        F.sum(F.col("in1") * F.col("in2")).alias("shared_variants"))
+    email = F.lower(strip_ws(F.col("customer_email")))
+    emails = (in_both(alike.select("customer_id", "source", email.alias("email")).where("email != ''"), "email")
+              .groupBy("customer_id").agg(F.sum(F.col("in1") * F.col("in2")).alias("shared_emails")))
+    known = (F.col("source1_variants") > 0) & (F.col("source2_variants") > 0)
+    differ = F.greatest("source1_variants", "source2_variants") > F.col("shared_variants")
+    return (variants.where(known & differ).join(emails, "customer_id", "left")
+            .withColumn("shared_emails", F.coalesce("shared_emails", F.lit(0).cast("long"))))
+
+
 def store_lookup_ambiguity(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
     """(store name, city) pairs with several store rows, and the extra facts the lookup adds."""
     pairs = (stores.where(F.col("store_name").isNotNull() & F.col("store_city").isNotNull())

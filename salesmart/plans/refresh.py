@@ -7,14 +7,16 @@ failing step stops the job, leaving the tables of later steps untouched.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import reports, star
-from salesmart.plans.loading import StrictLoadError, load_source1_strict, load_source2_lenient
+from salesmart.plans.loading import StrictLoadError, StrictLoadWarning, load_source1_strict, load_source2_lenient
 from salesmart.schema import STAGING_SCHEMA
+from salesmart.sources.files import read_exports, route_files
 from salesmart.sources.tables import Warehouse
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_date", "fact_sales"]
@@ -82,6 +84,30 @@ def full_refresh(files: DataFrame, records: DataFrame, wh: Warehouse) -> DataFra
     return _counts(wh, list(STAGING_TABLES.values())).unionByName(star_counts).unionByName(report_counts)
 
 
+def refresh_from_csv_folder(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Find the export files below a folder, run the full refresh on them and return its log.
+
+    The log has a row for every file (its source and the records loaded from
+    it) and for every table written. A bad source-1 file stops the run after the
+    files before it; a warning names it.
+    """
+    records, files = read_exports(spark, folder, with_files=True)
+    source = F.col("source")
+    loaded = source.isNotNull()
+    try:
+        tables = full_refresh(files, records, wh)
+    except StrictLoadError as stopped:
+        warnings.warn(str(stopped), StrictLoadWarning, stacklevel=2)
+        loaded = loaded & (source == 1) & (F.col("file_name") < F.lit(stopped.file_name))
+        tables = _counts(wh, [STAGING_TABLES[1]])
+    sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
+    by_file = route_files(files).join(sizes, "file_name", "left").select(
+        F.lit("file").alias("kind"), F.col("file_name").alias("name"), "source",
+        F.when(loaded, F.coalesce("_n", F.lit(0))).otherwise(0).cast("long").alias("rows"))
+    return by_file.unionByName(tables.select(F.lit("table").alias("kind"), F.col("table_name").alias("name"),
+                                             F.lit(None).cast("int").alias("source"), F.col("row_count").alias("rows")))
+
+
 def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact as Parquet in one folder per (year, month) of its date, replacing an earlier export.
 

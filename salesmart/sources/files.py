@@ -51,7 +51,6 @@ def route_files(files: DataFrame) -> DataFrame:
 # Header-bound CSV reading -------------------------------------------------
 
 _WIDTH = len(FIELDS)
-_SLOTS = [f"_c{i}" for i in range(_WIDTH)]
 _NULL_MARK = "\u0000"
 
 
@@ -62,6 +61,20 @@ def _token_count(raw: Column) -> Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def _scan(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """CSV records by position in ``width`` slots; ``_raw`` holds those with more or fewer fields."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
+                          + [T.StructField("_raw", T.StringType())])
+    return (spark.read.schema(schema)
+            .option("header", False).option("multiLine", True)
+            .option("escape", '"').option("quote", '"')
+            .option("nullValue", _NULL_MARK).option("encoding", "UTF-8")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
+            .option("maxColumns", max(20_480, width + 1))
+            .option("recursiveFileLookup", True)
+            .csv(path))
+
+
 def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Read headed CSV export files and bind every record's fields by header name.
 
@@ -69,39 +82,35 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> Da
     header; its first record (lowest position within the file) is the header.
     Fields are then picked by name from the header. An empty field reads as
     '' and fields after a record's end as NULL: a record shorter than the
-    width keeps its raw text, from which its field count is taken.
+    width keeps its raw text, from which its field count is taken. Files may
+    have any number of columns; a first pass finds the longest record.
 
     Files are not split (quoted line breaks), so a file's records stay in
     order within one task; that is what makes the first record the header.
     Returns the records (``file_name`` relative to ``path`` plus 50 text
     fields), and with ``with_files`` also one row per file with its header.
     """
-    schema = T.StructType([T.StructField(s, T.StringType()) for s in _SLOTS]
-                          + [T.StructField("_raw", T.StringType())])
-    rows = (spark.read.schema(schema)
-            .option("header", False).option("multiLine", True)
-            .option("escape", '"').option("quote", '"')
-            .option("nullValue", _NULL_MARK).option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
-            .option("recursiveFileLookup", True)
-            .csv(path)
-            .select("*", F.col("_metadata.file_path").alias("_path"),
-                    F.monotonically_increasing_id().alias("_pos")))
+    full = F.col("_raw").isNotNull() & F.col(f"_c{_WIDTH - 1}").isNotNull()
+    longest = (_scan(spark, path, _WIDTH).where(full)
+               .agg(F.max(_token_count(F.col("_raw")))).first()[0])
+    width = max(_WIDTH, longest or 0)
+    rows = _scan(spark, path, width).select("*", F.col("_metadata.file_path").alias("_path"),
+                                            F.monotonically_increasing_id().alias("_pos"))
+    slots = F.array(*(f"_c{i}" for i in range(width)))
     first = rows.groupBy("_path").agg(F.min("_pos").alias("_first"))
     rows = rows.join(first, "_path")
     header_rows = rows.where(F.col("_pos") == F.col("_first"))
-    ntok = F.when(F.col("_raw").isNull(), F.lit(_WIDTH)).otherwise(_token_count(F.col("_raw")))
+    ntok = F.when(F.col("_raw").isNull(), F.lit(width)).otherwise(_token_count(F.col("_raw")))
     headers = header_rows.select(
         "_path",
-        F.slice(F.array(*_SLOTS), 1, F.least(ntok, F.lit(_WIDTH))).alias("header"))
+        F.slice(slots, 1, F.least(ntok, F.lit(width))).alias("header"))
     body = rows.where(F.col("_pos") > F.col("_first")).withColumn("_ntok", ntok).join(headers, "_path")
     root = _plain_path(path).rstrip("/") + "/"
     rel = F.regexp_replace(_decoded_path(F.col("_path")), "^" + _quote_regex(root), "")
-    cells = F.array(*_SLOTS)
     fields = []
     for f in FIELDS:
         idx = F.array_position(F.col("header"), f)  # 1-based, 0 when absent
-        cell = F.element_at(cells, F.greatest(idx, F.lit(1)).cast("int"))
+        cell = F.element_at(slots, F.greatest(idx, F.lit(1)).cast("int"))
         value = (F.when(idx == 0, F.lit(None).cast("string"))
                  .when(idx > F.col("_ntok"), F.lit(None).cast("string"))
                  .otherwise(F.coalesce(cell, F.lit(""))))

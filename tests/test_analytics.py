@@ -12,7 +12,7 @@ from tests.compare import assert_same_bag
 from tests.test_reports import REPORTS
 from tests.test_star import STAR_QUERIES
 
-ORDERED = {"rpt_top_sellers"}
+ORDERED = {"rpt_top_sellers", "rpt_top_10_products_dedup"}
 OTHERS = [n for n in available() if n not in REPORTS and n not in STAR_QUERIES]
 
 
@@ -22,7 +22,8 @@ def test_matches_reference(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["rpt_customer_rfm", "duplicate_staging_rows", "price_consistency",
-                                  "rpt_revenue_by_category", "fact_sales", "rpt_top_10_customers"])
+                                  "rpt_revenue_by_category", "fact_sales", "rpt_top_10_customers",
+                                  "customer_id_conflicts_by_source_pair"])
 def test_odd_tables(spark, data_root, name):
     """The small data set with NULLs, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")
