@@ -11,6 +11,7 @@ from salesmart import jobs
 from salesmart.plans import refresh, star
 from salesmart.plans.loading import StrictLoadError
 from salesmart.session import work_dir
+from salesmart.sources.jdbc import staging_column_types
 from salesmart.sources.staging import read_staging, read_table
 from salesmart.sources.tables import Warehouse
 
@@ -86,3 +87,9 @@ def test_jdbc_roundtrip_keeps_every_row(spark, sf001):
     got = jobs.jdbc_staging_roundtrip(spark, sf001)
     want = read_staging(spark, sf001)[1]
     assert _bag(got) == _bag(want)
+
+
+def test_only_limited_text_is_declared():
+    declared = dict(part.split(" ", 1) for part in staging_column_types().split(", "))
+    assert declared["product_size"] == "VARCHAR(20)"
+    assert "product_description" not in declared
