@@ -2,19 +2,20 @@
 
 A data folder holds the Parquet tables ``src1_mock_data`` and ``src2_mock_data``
 (the two staging tables) and ``csv_files`` / ``csv_rows`` (the export files and
-their records). Jobs that only compute return a lazy DataFrame; jobs whose
-purpose is to write tables write them under the session's shared checkpoint
-folder and return what they wrote.
+their records). The star, the eighteen reports and the loaders save their tables
+in the warehouse database and return the saved rows; the other jobs return a
+lazy DataFrame.
 """
 
 from __future__ import annotations
 
 import warnings
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, customers, estimates, forecast, loading, quality, refresh, reports, star
+from salesmart.plans import (analytics, baskets, customers, deliveries, estimates, forecast, loading, quality,
+                             refresh, reports, star)
 from salesmart.session import work_dir
 from salesmart.sources import files as files_source
 from salesmart.sources.staging import read_staging, read_table
@@ -45,18 +46,27 @@ class StarInputs:
         return star.dim_customers(self.sources)
 
 
-# Star schema -------------------------------------------------------------
+# The warehouse's database: set this to keep several warehouses in one catalog.
+DATABASE_SETTING = "spark.salesmart.database"
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """The one database that all jobs save to; each run replaces the tables it builds."""
+    return Warehouse(spark, work_dir(spark, "warehouse"), spark.conf.get(DATABASE_SETTING, "salesmart")).ensure()
+
+
+# Star schema: each job replaces its table and returns the saved rows --------
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_customers(read_staging(spark, data_dir))
+    return _warehouse(spark).replace_table(star.dim_customers(read_staging(spark, data_dir)), "dim_customers")
 
 
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_sellers(read_staging(spark, data_dir))
+    return _warehouse(spark).replace_table(star.dim_sellers(read_staging(spark, data_dir)), "dim_sellers")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_products(read_staging(spark, data_dir))
+    return _warehouse(spark).replace_table(star.dim_products(read_staging(spark, data_dir)), "dim_products")
 
 
 def dim_customers_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,28 +78,31 @@ def dim_products_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_stores(read_staging(spark, data_dir))
+    return _warehouse(spark).replace_table(star.dim_stores(read_staging(spark, data_dir)), "dim_stores")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(read_staging(spark, data_dir))
+    return _warehouse(spark).replace_table(star.dim_date(read_staging(spark, data_dir)), "dim_date")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return star.fact_sales(s.sources, s.stores)
+    """The sales fact, looked up in the store dimension saved just before it."""
+    fact = star.fact_sales(read_staging(spark, data_dir), dim_stores(spark, data_dir))
+    return _warehouse(spark).replace_table(fact, "fact_sales")
 
 
-# Reports -----------------------------------------------------------------
+# Reports: each job replaces its table and returns the saved rows -------------
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return refresh.save_report(name, partial(getattr, StarInputs(spark, data_dir)), _warehouse(spark))
+
 
 def rpt_top_10_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.top_10_products(s.fact, s.products)
+    return _report(spark, data_dir, "rpt_top_10_products")
 
 
 def rpt_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.revenue_by_category(s.fact, s.products)
+    return _report(spark, data_dir, "rpt_revenue_by_category")
 
 
 def rpt_top_10_products_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,81 +117,74 @@ def customer_id_conflicts_by_source_pair(spark: SparkSession, data_dir: str) ->
 
 def rpt_revenue_by_category_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StarInputs(spark, data_dir)
-    return reports.revenue_by_category_dedup(s.fact, star.dim_products_dedup(s.sources))
+    revenue = reports.revenue_by_category_dedup(s.fact, star.dim_products_dedup(s.sources))
+    return revenue.orderBy(*reports.listing("rpt_revenue_by_category"))
 
 
 def rpt_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.product_ratings(s.products, s.fact)
+    return _report(spark, data_dir, "rpt_product_ratings")
 
 
 def rpt_top_10_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.top_10_customers(s.fact, s.customers)
+    return _report(spark, data_dir, "rpt_top_10_customers")
 
 
 def rpt_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.customers_by_country(s.fact, s.customers)
+    return _report(spark, data_dir, "rpt_customers_by_country")
 
 
 def rpt_customer_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.customer_avg_check(s.fact, s.customers)
+    return _report(spark, data_dir, "rpt_customer_avg_check")
 
 
 def rpt_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_trends(StarInputs(spark, data_dir).fact)
+    return _report(spark, data_dir, "rpt_sales_trends")
 
 
 def rpt_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_comparison(reports.sales_trends(StarInputs(spark, data_dir).fact))
+    rpt_sales_trends(spark, data_dir)
+    return _report(spark, data_dir, "rpt_period_comparison")
 
 
 def rpt_avg_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_order_size(reports.sales_trends(StarInputs(spark, data_dir).fact))
+    rpt_sales_trends(spark, data_dir)
+    return _report(spark, data_dir, "rpt_avg_order_size")
 
 
 def rpt_top_5_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.top_5_stores(s.fact, s.stores)
+    return _report(spark, data_dir, "rpt_top_5_stores")
 
 
 def rpt_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.sales_by_location(s.fact, s.stores)
+    return _report(spark, data_dir, "rpt_sales_by_location")
 
 
 def rpt_store_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.store_avg_check(s.fact, s.stores)
+    return _report(spark, data_dir, "rpt_store_avg_check")
 
 
 def rpt_top_5_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.top_5_suppliers(s.fact, s.products)
+    return _report(spark, data_dir, "rpt_top_5_suppliers")
 
 
 def rpt_supplier_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_avg_price(StarInputs(spark, data_dir).products)
+    return _report(spark, data_dir, "rpt_supplier_avg_price")
 
 
 def rpt_sales_by_supplier_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.sales_by_supplier_country(s.fact, s.products)
+    return _report(spark, data_dir, "rpt_sales_by_supplier_country")
 
 
 def rpt_top_bottom_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_bottom_rated(StarInputs(spark, data_dir).products)
+    return _report(spark, data_dir, "rpt_top_bottom_rated")
 
 
 def rpt_rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    return reports.rating_vs_sales(s.products, s.fact)
+    return _report(spark, data_dir, "rpt_rating_vs_sales")
 
 
 def rpt_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.most_reviewed(StarInputs(spark, data_dir).products)
+    return _report(spark, data_dir, "rpt_most_reviewed")
 
 
 # Sales analytics ---------------------------------------------------------
@@ -261,6 +267,14 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_segments_kmeans(read_staging(spark, data_dir))
 
 
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_history(read_staging(spark, data_dir))
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.also_bought(read_staging(spark, data_dir))
+
+
 def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.revenue_trend_forecast(read_staging(spark, data_dir))
 
@@ -309,15 +323,17 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_source1_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the strict load commits; warns with the name of the bad file that stopped it, if any."""
+    """Reload source 1's staging table; warns with the name of the bad file that stopped the load, if any."""
     rows, first_bad = loading.load_source1_strict(*_exports(spark, data_dir))
+    staged = refresh.reload_staging(rows, 1, _warehouse(spark))
     if first_bad is not None:
         warnings.warn(f"strict load stopped at {first_bad}", loading.StrictLoadWarning, stacklevel=2)
-    return rows
+    return staged
 
 
 def load_source2_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_source2_lenient(_exports(spark, data_dir)[1])
+    """Reload source 2's staging table."""
+    return refresh.reload_staging(loading.load_source2_lenient(_exports(spark, data_dir)[1]), 2, _warehouse(spark))
 
 
 def strict_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,34 +362,42 @@ def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Warehouse jobs that write -----------------------------------------------
 
-def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    location = work_dir(spark, purpose)
-    return Warehouse(spark, location, database=f"salesmart_{location.rsplit('-', 1)[-1]}").ensure()
-
-
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.build_star(read_staging(spark, data_dir), _warehouse(spark, "star"))
+    return refresh.build_star(read_staging(spark, data_dir), _warehouse(spark))
 
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _warehouse(spark, "reports")
+    wh = _warehouse(spark)
     refresh.build_star(read_staging(spark, data_dir), wh)
     return refresh.build_reports(wh)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.full_refresh(*_exports(spark, data_dir), _warehouse(spark, "refresh"))
+    return refresh.full_refresh(*_exports(spark, data_dir), _warehouse(spark))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export files, then apply the inbox to them; returns the file versions now held.
+
+    The star and the reports are rebuilt from the records held. The files that
+    were refused are listed in the table ``refused_files``.
+    """
+    wh = _warehouse(spark)
+    deliveries.start(wh)
+    deliveries.apply_delivery(*_exports(spark, data_dir), wh)
+    deliveries.apply_delivery(read_table(spark, data_dir, "inbox_files"), read_table(spark, data_dir, "inbox_rows"), wh)
+    refresh.build_star(deliveries.staging(wh), wh)
+    refresh.build_reports(wh)
+    return deliveries.held_versions(wh)
 
 
 def refresh_from_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from a folder of exported CSV files; returns the log of the run."""
-    return refresh.refresh_from_csv_folder(spark, folder, _warehouse(spark, "refresh"))
+    return refresh.refresh_from_csv_folder(spark, folder, _warehouse(spark))
 
 
 def fact_sales_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _warehouse(spark, "export")
-    refresh.build_star(read_staging(spark, data_dir), wh)
-    return refresh.export_fact_by_month(wh.read("fact_sales"), work_dir(spark, "fact-export"))
+    return refresh.export_fact_by_month(fact_sales(spark, data_dir), _warehouse(spark))
 
 
 def jdbc_staging_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
@@ -389,3 +413,12 @@ def jdbc_staging_roundtrip(spark: SparkSession, data_dir: str, url: str | None =
     rows = read_staging(spark, data_dir)[1]
     jdbc.jdbc_append(rows, target, table, declare_text=not embedded)
     return jdbc.jdbc_read_ranges(spark, target, table, "id", num_partitions)
+
+
+def build_star_from_databases(spark: SparkSession, source_urls: dict[int, str], warehouse_url: str,
+                              table: str = "mock_data", num_partitions: int = 4) -> DataFrame:
+    """Build the star from two source databases into a warehouse database; returns the fact read back."""
+    from salesmart.sources import jdbc
+    sources = {tag: jdbc.jdbc_read_ranges(spark, url, table, "id", num_partitions)
+               for tag, url in source_urls.items()}
+    return refresh.build_star_over_jdbc(sources, warehouse_url)

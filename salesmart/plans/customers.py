@@ -1,12 +1,15 @@
-"""Customer-level analytics: identity resolution across sources and behavioural segments."""
+"""Customer-level analytics: identity resolution across sources, behavioural segments and history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.cleaning import strip_ws
+from salesmart.operators.dedup import first_per_key
 from salesmart.operators.graph import connected_components
 from salesmart.plans.analytics import customer_rfm
+from salesmart.plans.quality import CUSTOMER_ATTRIBUTES
 from salesmart.sources.staging import sales
 
 # Customer ids that do not identify a person: 0 is unknown, 1 the guest checkout.
@@ -70,3 +73,29 @@ def customer_segments_kmeans(sources: dict[int, DataFrame], k: int = SEGMENTS, s
     order = order.withColumn("segment", (F.row_number().over(Window.orderBy("_spend", "_cluster")) - 1).cast("int"))
     return (scored.join(F.broadcast(order.select("_cluster", "segment")), "_cluster")
             .select("customer_id", "source", "recency_days", "frequency", "monetary", "segment"))
+
+
+def customer_history(sources: dict[int, DataFrame]) -> DataFrame:
+    """Customer attributes over time: one row per period in which they stayed the same.
+
+    A customer's state on a day is the first of that day's attribute tuples in
+    ascending order. A new period starts when the state differs from that of the
+    previous sale date by more than case and surrounding white space. The last
+    period is open (``valid_to`` NULL), so a dated sale falls in exactly one.
+
+    Sales are reduced to one state per customer and day before the windows, so
+    even the shared guest account brings no more rows than there are days.
+    """
+    s = sales(sources, ["sale_customer_id", "sale_date", *CUSTOMER_ATTRIBUTES]).where(
+        F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    text = s.select(F.col("sale_customer_id").cast("string").alias("customer_id"), "source",
+                    F.col("sale_date").alias("valid_from"),
+                    *[F.col(c).cast("string").alias(c) for c in CUSTOMER_ATTRIBUTES])
+    states = first_per_key(text, ["customer_id", "source", "valid_from"], CUSTOMER_ATTRIBUTES)
+    by_date = Window.partitionBy("customer_id", "source").orderBy("valid_from")
+    compared = F.struct(*[F.lower(strip_ws(F.col(c))).alias(c) for c in CUSTOMER_ATTRIBUTES])
+    starts = (states.withColumn("_state", compared)
+              .withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(by_date)))
+              .where("_changed"))
+    return starts.select("customer_id", "source", "valid_from",
+                         F.date_sub(F.lead("valid_from").over(by_date), 1).alias("valid_to"), *CUSTOMER_ATTRIBUTES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import cleaning as C
 from salesmart.schema import DATE_FIELDS, DECIMAL_FIELDS, FIELDS, INT_FIELDS, TEXT_FIELDS, text_limit
-from salesmart.sources.files import route, route_files
+from salesmart.sources.files import route
 
 
 class StrictLoadError(RuntimeError):
@@ -79,19 +79,14 @@ def strict_violation(field: str) -> Column:
 
 # Routing and validation --------------------------------------------------
 
-def routed(files: DataFrame) -> DataFrame:
-    """csv_files with the source each file is routed to (NULL: ignored)."""
-    return files.join(route_files(files), "file_name")
-
-
 def strict_violations(files: DataFrame, records: DataFrame, sources: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Every value of a routed file that a strict load would reject, with how many records carry it.
 
     Each record is checked field by field in one projection; only the
     violations are exploded, so clean records produce no extra rows.
     """
-    chosen = routed(files).where(F.col("source").isin(*sources)).select("file_name", "header")
-    recs = records.join(chosen.select("file_name"), "file_name")
+    chosen = files.where(route(F.col("file_name")).isin(*sources)).select("file_name", "header")
+    recs = records.where(route(F.col("file_name")).isin(*sources))
     checks = F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).alias("value"),
                                 strict_violation(f).alias("reason")) for f in FIELDS])
     bad = F.filter(checks, lambda x: x.getField("reason").isNotNull())
@@ -109,16 +104,29 @@ def strict_violations(files: DataFrame, records: DataFrame, sources: tuple[int,
     return values.unionByName(missing).orderBy("file_name", "column_name", "reason", "value")
 
 
+def breaks_strict_rules() -> Column:
+    """Whether any field of a record would stop a strict load."""
+    return reduce(operator.or_, (strict_violation(f).isNotNull() for f in FIELDS))
+
+
+def lacks_fields() -> Column:
+    """Whether a file's header lacks one of the fields."""
+    return F.size(F.array_except(F.array(*[F.lit(f) for f in FIELDS]), F.col("header"))) > 0
+
+
+def bad_source1_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Names of the source-1 files that break the strict rules; a name may repeat."""
+    source1 = route(F.col("file_name")) == 1
+    return (records.where(source1 & breaks_strict_rules()).select("file_name")
+            .unionAll(files.where(source1 & lacks_fields()).select("file_name")))
+
+
 def first_bad_source1_file(files: DataFrame, records: DataFrame) -> str | None:
     """Name of the first source-1 file (in name order) that breaks the strict rules, if any.
 
     Only the smallest name leaves each task, so nothing but names is shuffled.
     """
-    source1 = route(F.col("file_name")) == 1
-    breaks = reduce(operator.or_, (strict_violation(f).isNotNull() for f in FIELDS))
-    lacks = F.size(F.array_except(F.array(*[F.lit(f) for f in FIELDS]), F.col("header"))) > 0
-    bad = records.where(source1 & breaks).select("file_name").unionAll(files.where(source1 & lacks).select("file_name"))
-    return bad.agg(F.min("file_name")).first()[0]
+    return bad_source1_files(files, records).agg(F.min("file_name")).first()[0]
 
 
 def load_source1_strict(files: DataFrame, records: DataFrame) -> tuple[DataFrame, str | None]:

@@ -8,6 +8,7 @@ failing step stops the job, leaving the tables of later steps untouched.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from salesmart.plans import reports, star
 from salesmart.plans.loading import StrictLoadError, StrictLoadWarning, load_source1_strict, load_source2_lenient
 from salesmart.schema import STAGING_SCHEMA
 from salesmart.sources.files import read_exports, route_files
+from salesmart.sources.jdbc import jdbc_replace
 from salesmart.sources.tables import Warehouse
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_date", "fact_sales"]
@@ -30,6 +32,11 @@ def _counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def reload_staging(rows: DataFrame, source: int, wh: Warehouse) -> DataFrame:
+    """Empty a source's staging table and load ``rows`` into it; returns the saved table."""
+    return wh.truncate_reload(rows, STAGING_TABLES[source], STAGING_SCHEMA)
+
+
 def build_star(sources: dict[int, DataFrame], wh: Warehouse) -> DataFrame:
     """Write the five dimensions and the fact; the fact uses the saved store ids."""
     wh.ensure()
@@ -42,29 +49,44 @@ def build_star(sources: dict[int, DataFrame], wh: Warehouse) -> DataFrame:
     return _counts(wh, STAR_TABLES)
 
 
-def build_reports(wh: Warehouse) -> DataFrame:
-    """Write the eighteen reports from the saved star schema.
+def build_star_over_jdbc(sources: dict[int, DataFrame], url: str) -> DataFrame:
+    """Write the six star tables to an external database, replacing old ones; returns the fact read back.
+
+    The fact is built from the stores as the database holds them.
+    """
+    jdbc_replace(star.dim_customers(sources), url, "dim_customers")
+    jdbc_replace(star.dim_sellers(sources), url, "dim_sellers")
+    jdbc_replace(star.dim_products(sources), url, "dim_products")
+    stores = jdbc_replace(star.dim_stores(sources), url, "dim_stores")
+    jdbc_replace(star.dim_date(sources), url, "dim_date")
+    return jdbc_replace(star.fact_sales(sources, stores), url, "fact_sales")
+
+
+def save_report(name: str, star_table: Callable[[str], DataFrame], wh: Warehouse) -> DataFrame:
+    """Build one report from the star, replace its table and return the saved rows in their listing order.
 
     The period comparison and the average order size read the saved sales
     trends. The top/bottom rated table is created empty, then filled by two
     appends.
     """
-    inputs = {"fact": wh.read("fact_sales"), "products": wh.read("dim_products"),
-              "customers": wh.read("dim_customers"), "stores": wh.read("dim_stores")}
-    names = []
-    for name, fn, args in reports.REPORTS:
-        names.append(name)
-        if name == "rpt_top_bottom_rated":
-            products = inputs["products"]
-            wh.create_empty_like(reports.top_bottom_rated(products), name)
-            wh.append_rows(reports.top_rated(products), name)
-            wh.append_rows(reports.bottom_rated(products), name)
-            continue
-        df = fn(*[inputs[a] for a in args])
-        saved = wh.replace_table(df, name)
-        if name == "rpt_sales_trends":
-            inputs["trends"] = saved
-    return _counts(wh, names)
+    build, needs = reports.REPORTS[name]
+    inputs = [wh.read("rpt_sales_trends") if n == "trends" else star_table(n) for n in needs]
+    if name == "rpt_top_bottom_rated":
+        wh.create_empty_like(build(*inputs), name)
+        wh.append_rows(reports.top_rated(*inputs), name)
+        wh.append_rows(reports.bottom_rated(*inputs), name)
+    else:
+        wh.replace_table(build(*inputs), name)
+    return wh.read(name).orderBy(*reports.listing(name))
+
+
+def build_reports(wh: Warehouse) -> DataFrame:
+    """Write the eighteen reports from the saved star schema."""
+    saved = {"fact": wh.read("fact_sales"), "products": wh.read("dim_products"),
+             "customers": wh.read("dim_customers"), "stores": wh.read("dim_stores")}
+    for name in reports.REPORTS:
+        save_report(name, saved.__getitem__, wh)
+    return _counts(wh, list(reports.REPORTS))
 
 
 def full_refresh(files: DataFrame, records: DataFrame, wh: Warehouse) -> DataFrame:
@@ -75,10 +97,10 @@ def full_refresh(files: DataFrame, records: DataFrame, wh: Warehouse) -> DataFra
     """
     wh.ensure()
     rows1, first_bad = load_source1_strict(files, records)
-    s1 = wh.truncate_reload(rows1, STAGING_TABLES[1], STAGING_SCHEMA)
+    s1 = reload_staging(rows1, 1, wh)
     if first_bad is not None:
         raise StrictLoadError(first_bad)
-    s2 = wh.truncate_reload(load_source2_lenient(records), STAGING_TABLES[2], STAGING_SCHEMA)
+    s2 = reload_staging(load_source2_lenient(records), 2, wh)
     star_counts = build_star({1: s1, 2: s2}, wh)
     report_counts = build_reports(wh)
     return _counts(wh, list(STAGING_TABLES.values())).unionByName(star_counts).unionByName(report_counts)
@@ -108,27 +130,24 @@ def refresh_from_csv_folder(spark: SparkSession, folder: str, wh: Warehouse) ->
                                              F.lit(None).cast("int").alias("source"), F.col("row_count").alias("rows")))
 
 
-def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
+FACT_EXPORT = "fact_sales_by_month"
+
+
+def export_fact_by_month(fact: DataFrame, wh: Warehouse) -> DataFrame:
     """Write the fact as Parquet in one folder per (year, month) of its date, replacing an earlier export.
 
-    Facts without a date go to the NULL-partition folder. Returns, per folder,
-    the rows and revenue read back from the files.
+    The folders belong to the table ``fact_sales_by_month``. Facts without a
+    date go to the NULL-partition folder. Returns, per folder, the rows and
+    revenue read back from the files.
     """
     d = F.col("date_id")
     # Range partitioning on (year, month, sale_id) gives each task a contiguous
     # slice of months: few files per folder, and a busy month spreads over
     # several tasks instead of landing in one.
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (fact.withColumn("year", F.year(d)).withColumn("month", F.month(d))
-     .repartitionByRange(n, F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), "sale_id")
-     .write.mode("overwrite").partitionBy("year", "month").parquet(path))
-    spark = fact.sparkSession
-    back = spark.read.parquet(path)
-    return (back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    by_month = (fact.withColumn("year", F.year(d)).withColumn("month", F.month(d))
+                .repartitionByRange(n, F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), "sale_id"))
+    back = wh.replace_table(by_month, FACT_EXPORT, partition_by=("year", "month"))
+    return (back.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
-
-
-def read_fact_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported facts read back with the fact's own columns."""
-    return spark.read.parquet(path).select(*star.FACT_COLUMNS)

@@ -27,6 +27,41 @@ def _asc(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+# The order in which each report is listed ("-": largest first; NULLs always last).
+# Saved tables keep no order, so it is applied when a report is read.
+LISTED_BY = {
+    "rpt_top_10_products": ["-total_quantity_sold", "product_id", "product_name", "product_category",
+                            "total_revenue", "avg_rating"],
+    "rpt_revenue_by_category": ["-total_revenue", "product_category"],
+    "rpt_product_ratings": ["-product_rating", "product_id", "product_name", "product_category", "product_reviews"],
+    "rpt_top_10_customers": ["-total_spent", "customer_id", "customer_name", "customer_country",
+                             "total_orders", "avg_check"],
+    "rpt_customers_by_country": ["-total_revenue", "customer_country"],
+    "rpt_customer_avg_check": ["-avg_check", "customer_id", "customer_name", "customer_country"],
+    "rpt_sales_trends": ["year", "month"],
+    "rpt_period_comparison": ["year", "month"],
+    "rpt_avg_order_size": ["year", "month"],
+    "rpt_top_5_stores": ["-total_revenue", "store_name", "store_city", "store_country", "total_orders", "avg_check"],
+    "rpt_sales_by_location": ["-total_revenue", "store_country", "store_city"],
+    "rpt_store_avg_check": ["-avg_check", "store_name", "store_city", "store_country"],
+    "rpt_top_5_suppliers": ["-total_revenue", "supplier_name", "supplier_country", "product_count", "total_quantity"],
+    "rpt_supplier_avg_price": ["-avg_product_price", "supplier_name", "supplier_country"],
+    "rpt_sales_by_supplier_country": ["-total_revenue", "supplier_country"],
+    "rpt_rating_vs_sales": ["-rating_score"],
+    "rpt_most_reviewed": ["-product_reviews", "product_id", "product_name", "product_category", "product_rating"],
+}
+
+
+def listing(name: str) -> list[Column]:
+    """The ordering columns of a report."""
+    if name == "rpt_top_bottom_rated":
+        best = F.col("rating_category") == RATING_LABEL_TOP
+        rating = F.when(best, -F.col("product_rating")).otherwise(F.col("product_rating"))
+        return [best.desc(), rating.asc()] + _asc("product_id", "product_name", "product_category", "product_reviews")
+    return [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc_nulls_last()
+            for c in LISTED_BY[name]]
+
+
 def fact_by_key(fact: DataFrame, id_col: str, source_col: str) -> DataFrame:
     """Facts reduced per (id, source): rows, quantity and revenue sums, non-NULL counts."""
     return fact.groupBy(F.col(id_col).alias("_id"), F.col(source_col).alias("_src")).agg(
@@ -81,21 +116,18 @@ def top_10_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     g = g.select("product_id", "product_name", "product_category",
                  F.col("total_quantity_sold").cast("long").alias("total_quantity_sold"),
                  "total_revenue", F.col("avg_rating").cast("double").alias("avg_rating"))
-    order = [F.col("total_quantity_sold").desc_nulls_last()] + _asc(
-        "product_id", "product_name", "product_category", "total_revenue", "avg_rating")
-    return top_k(g, order, 10)
+    return top_k(g, listing("rpt_top_10_products"), 10)
 
 
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product category: distinct products, quantity, revenue and mean revenue per sale."""
     dim = dim_weights(products, "product_id", [F.col("product_category")])
     j = _join_keys(dim, fact_by_key(fact, "product_id", "product_source"))
-    return (j.groupBy("product_category").agg(
+    return j.groupBy("product_category").agg(
         F.count_distinct("_id").alias("product_count"),
         F.sum("_wqty").cast("long").alias("total_quantity_sold"),
         _rev_total().alias("total_revenue"),
         _avg_check().alias("avg_revenue_per_sale"))
-        .orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("product_category")))
 
 
 def revenue_by_category_dedup(fact: DataFrame, products_dedup: DataFrame) -> DataFrame:
@@ -111,12 +143,10 @@ def product_ratings(products: DataFrame, fact: DataFrame) -> DataFrame:
     g = j.groupBy(F.col("_id").alias("product_id"), *attrs).agg(
         F.sum(F.coalesce(F.col("_qty"), F.lit(0)) * F.col("_w")).cast("long").alias("total_sold"),
         money_sum(F.sum(F.coalesce(F.col("_rev"), F.lit(0).cast(MONEY_SUM)) * F.col("_w"))).alias("total_revenue"))
-    return (g.select("product_id", "product_name", "product_category",
-                     F.col("product_rating").cast("double").alias("product_rating"),
-                     F.col("product_reviews").cast("int").alias("product_reviews"),
-                     "total_sold", "total_revenue")
-            .orderBy(F.col("product_rating").desc_nulls_last(),
-                     *_asc("product_id", "product_name", "product_category", "product_reviews")))
+    return g.select("product_id", "product_name", "product_category",
+                    F.col("product_rating").cast("double").alias("product_rating"),
+                    F.col("product_reviews").cast("int").alias("product_reviews"),
+                    "total_sold", "total_revenue")
 
 
 def top_5_suppliers(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,19 +158,16 @@ def top_5_suppliers(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.count_distinct("_id").alias("product_count"),
         F.sum("_wqty").cast("long").alias("total_quantity"),
         _rev_total().alias("total_revenue"))
-    order = [F.col("total_revenue").desc_nulls_last()] + _asc(
-        "supplier_name", "supplier_country", "product_count", "total_quantity")
-    return top_k(g, order, 5)
+    return top_k(g, listing("rpt_top_5_suppliers"), 5)
 
 
 def supplier_avg_price(products: DataFrame) -> DataFrame:
     """Per supplier: distinct products and the mean product price over product rows."""
     named = products.where(F.col("supplier_name").isNotNull() & (F.col("supplier_name") != ""))
     price = F.col("product_price").cast("decimal(10,2)")
-    return (named.groupBy("supplier_name", "supplier_country").agg(
+    return named.groupBy("supplier_name", "supplier_country").agg(
         F.count_distinct("product_id").alias("product_count"),
         (F.sum(price).cast("double") / F.count(price).cast("double")).alias("avg_product_price"))
-        .orderBy(F.col("avg_product_price").desc_nulls_last(), *_asc("supplier_name", "supplier_country")))
 
 
 def sales_by_supplier_country(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -148,10 +175,9 @@ def sales_by_supplier_country(fact: DataFrame, products: DataFrame) -> DataFrame
     placed = products.where(F.col("supplier_country").isNotNull() & (F.col("supplier_country") != ""))
     dim = dim_weights(placed, "product_id", [F.col("supplier_country"), F.col("supplier_name")])
     j = _join_keys(dim, fact_by_key(fact, "product_id", "product_source"))
-    return (j.groupBy("supplier_country").agg(
+    return j.groupBy("supplier_country").agg(
         F.count_distinct("supplier_name").alias("supplier_count"),
         _rev_total().alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("supplier_country")))
 
 
 RATING_LABEL_TOP = "Top 5 Highest Rated"
@@ -192,11 +218,10 @@ def rating_vs_sales(products: DataFrame, fact: DataFrame) -> DataFrame:
     j = dim.join(fact_by_key(fact, "product_id", "product_source"), ["_id", "_src"], "left")
     rows = F.coalesce(F.col("_n"), F.lit(1)) * F.col("_w")
     qty = F.coalesce(F.col("_qty"), F.lit(0)) * F.col("_w")
-    return (j.groupBy("rating_score").agg(
+    return j.groupBy("rating_score").agg(
         F.count_distinct("_id").alias("product_count"),
         (F.sum(qty).cast("double") / F.sum(rows).cast("double")).alias("avg_quantity_sold"),
         F.sum(qty).cast("long").alias("total_quantity_sold"))
-        .orderBy(F.col("rating_score").desc_nulls_last()))
 
 
 def most_reviewed(products: DataFrame) -> DataFrame:
@@ -205,9 +230,7 @@ def most_reviewed(products: DataFrame) -> DataFrame:
         "product_id", "product_name", "product_category",
         F.col("product_rating").cast("double").alias("product_rating"),
         F.col("product_reviews").cast("int").alias("product_reviews"))
-    order = [F.col("product_reviews").desc_nulls_last()] + _asc(
-        "product_id", "product_name", "product_category", "product_rating")
-    return top_k(rows, order, 20)
+    return top_k(rows, listing("rpt_most_reviewed"), 20)
 
 
 # Customer reports --------------------------------------------------------
@@ -229,28 +252,24 @@ def _per_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def top_10_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Ten (id, full name, country) groups with the largest spend, with order count and average check."""
     g = _per_customer(fact, customers)
-    order = [F.col("total_spent").desc_nulls_last()] + _asc(
-        "customer_id", "customer_name", "customer_country", "total_orders", "avg_check")
     return top_k(g.select("customer_id", "customer_name", "customer_country", "total_spent",
-                          "total_orders", "avg_check"), order, 10)
+                          "total_orders", "avg_check"), listing("rpt_top_10_customers"), 10)
 
 
 def customers_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer country: distinct customer ids, revenue and average check."""
     j = _customer_groups(fact, customers)
-    return (j.groupBy("customer_country").agg(
+    return j.groupBy("customer_country").agg(
         F.count_distinct("_id").alias("customer_count"),
         _rev_total().alias("total_revenue"),
         _avg_check().alias("avg_check"))
-        .orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("customer_country")))
 
 
 def customer_avg_check(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every (id, full name, country) group with average check, order count and spend."""
     g = _per_customer(fact, customers)
-    return (g.select("customer_id", "customer_name", "customer_country", "avg_check",
-                     F.col("total_orders").alias("order_count"), "total_spent")
-            .orderBy(F.col("avg_check").desc_nulls_last(), *_asc("customer_id", "customer_name", "customer_country")))
+    return g.select("customer_id", "customer_name", "customer_country", "avg_check",
+                    F.col("total_orders").alias("order_count"), "total_spent")
 
 
 # Time reports ------------------------------------------------------------
@@ -258,12 +277,11 @@ def customer_avg_check(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def sales_trends(fact: DataFrame) -> DataFrame:
     """Per calendar (year, month) of the sale: orders, quantity, revenue, mean order value."""
     d = F.col("date_id")
-    return (fact.groupBy(F.year(d).cast("long").alias("year"), F.month(d).cast("long").alias("month")).agg(
+    return fact.groupBy(F.year(d).cast("long").alias("year"), F.month(d).cast("long").alias("month")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("sale_quantity").cast("long").alias("total_quantity"),
         money_sum(F.sum("sale_total_price")).alias("total_revenue"),
         exact_mean_cents(F.sum("sale_total_price"), F.count("sale_total_price")).alias("avg_order_value"))
-        .orderBy(*_asc("year", "month")))
 
 
 def period_comparison(trends: DataFrame) -> DataFrame:
@@ -275,14 +293,12 @@ def period_comparison(trends: DataFrame) -> DataFrame:
     w = Window.orderBy(*_asc("year", "month"))
     prev = F.lag("total_revenue").over(w)
     return (trends.select("year", "month", "total_revenue", prev.alias("prev_month_revenue"))
-            .withColumn("growth_percent", percent_change(F.col("total_revenue"), F.col("prev_month_revenue")))
-            .orderBy(*_asc("year", "month")))
+            .withColumn("growth_percent", percent_change(F.col("total_revenue"), F.col("prev_month_revenue"))))
 
 
 def avg_order_size(trends: DataFrame) -> DataFrame:
     """The monthly trends' mean order value, order count and revenue."""
-    return (trends.select("year", "month", "avg_order_value", "order_count", "total_revenue")
-            .orderBy(*_asc("year", "month")))
+    return trends.select("year", "month", "avg_order_value", "order_count", "total_revenue")
 
 
 # Store reports -----------------------------------------------------------
@@ -303,49 +319,45 @@ def top_5_stores(fact: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum("_n").cast("long").alias("total_orders"),
         money_sum(F.sum("_rev")).alias("total_revenue"),
         exact_mean_cents(F.sum("_rev"), F.sum("_n_price")).alias("avg_check"))
-    order = [F.col("total_revenue").desc_nulls_last()] + _asc(
-        "store_name", "store_city", "store_country", "total_orders", "avg_check")
-    return top_k(g, order, 5)
+    return top_k(g, listing("rpt_top_5_stores"), 5)
 
 
 def sales_by_location(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store (country, city): stores with sales, revenue and average check."""
     s = _per_store(fact, stores)
-    return (s.groupBy("store_country", "store_city").agg(
+    return s.groupBy("store_country", "store_city").agg(
         F.count_distinct("store_id").alias("store_count"),
         money_sum(F.sum("_rev")).alias("total_revenue"),
         exact_mean_cents(F.sum("_rev"), F.sum("_n_price")).alias("avg_check"))
-        .orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("store_country", "store_city")))
 
 
 def store_avg_check(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Every store with sales: average check, order count and revenue."""
     s = _per_store(fact, stores)
-    return (s.groupBy("store_name", "store_city", "store_country").agg(
+    return s.groupBy("store_name", "store_city", "store_country").agg(
         exact_mean_cents(F.sum("_rev"), F.sum("_n_price")).alias("avg_check"),
         F.sum("_n").cast("long").alias("total_orders"),
         money_sum(F.sum("_rev")).alias("total_revenue"))
-        .orderBy(F.col("avg_check").desc_nulls_last(), *_asc("store_name", "store_city", "store_country")))
 
 
 # The report set, in build order: name -> (function, inputs).
-REPORTS = [
-    ("rpt_top_10_products", top_10_products, ("fact", "products")),
-    ("rpt_revenue_by_category", revenue_by_category, ("fact", "products")),
-    ("rpt_product_ratings", product_ratings, ("products", "fact")),
-    ("rpt_top_10_customers", top_10_customers, ("fact", "customers")),
-    ("rpt_customers_by_country", customers_by_country, ("fact", "customers")),
-    ("rpt_customer_avg_check", customer_avg_check, ("fact", "customers")),
-    ("rpt_sales_trends", sales_trends, ("fact",)),
-    ("rpt_period_comparison", period_comparison, ("trends",)),
-    ("rpt_avg_order_size", avg_order_size, ("trends",)),
-    ("rpt_top_5_stores", top_5_stores, ("fact", "stores")),
-    ("rpt_sales_by_location", sales_by_location, ("fact", "stores")),
-    ("rpt_store_avg_check", store_avg_check, ("fact", "stores")),
-    ("rpt_top_5_suppliers", top_5_suppliers, ("fact", "products")),
-    ("rpt_supplier_avg_price", supplier_avg_price, ("products",)),
-    ("rpt_sales_by_supplier_country", sales_by_supplier_country, ("fact", "products")),
-    ("rpt_top_bottom_rated", top_bottom_rated, ("products",)),
-    ("rpt_rating_vs_sales", rating_vs_sales, ("products", "fact")),
-    ("rpt_most_reviewed", most_reviewed, ("products",)),
-]
+REPORTS = {
+    "rpt_top_10_products": (top_10_products, ("fact", "products")),
+    "rpt_revenue_by_category": (revenue_by_category, ("fact", "products")),
+    "rpt_product_ratings": (product_ratings, ("products", "fact")),
+    "rpt_top_10_customers": (top_10_customers, ("fact", "customers")),
+    "rpt_customers_by_country": (customers_by_country, ("fact", "customers")),
+    "rpt_customer_avg_check": (customer_avg_check, ("fact", "customers")),
+    "rpt_sales_trends": (sales_trends, ("fact",)),
+    "rpt_period_comparison": (period_comparison, ("trends",)),
+    "rpt_avg_order_size": (avg_order_size, ("trends",)),
+    "rpt_top_5_stores": (top_5_stores, ("fact", "stores")),
+    "rpt_sales_by_location": (sales_by_location, ("fact", "stores")),
+    "rpt_store_avg_check": (store_avg_check, ("fact", "stores")),
+    "rpt_top_5_suppliers": (top_5_suppliers, ("fact", "products")),
+    "rpt_supplier_avg_price": (supplier_avg_price, ("products",)),
+    "rpt_sales_by_supplier_country": (sales_by_supplier_country, ("fact", "products")),
+    "rpt_top_bottom_rated": (top_bottom_rated, ("products",)),
+    "rpt_rating_vs_sales": (rating_vs_sales, ("products", "fact")),
+    "rpt_most_reviewed": (most_reviewed, ("products",)),
+}

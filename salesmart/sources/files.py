@@ -6,6 +6,8 @@ header name, so files may list them in any order or lack some.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +63,7 @@ def _token_count(raw: Column) -> Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
-def _scan(spark: SparkSession, path: str, width: int) -> DataFrame:
+def _scan(spark: SparkSession, path: str | list[str], width: int) -> DataFrame:
     """CSV records by position in ``width`` slots; ``_raw`` holds those with more or fewer fields."""
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
                           + [T.StructField("_raw", T.StringType())])
@@ -75,7 +77,8 @@ def _scan(spark: SparkSession, path: str, width: int) -> DataFrame:
             .csv(path))
 
 
-def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
+def read_exports(spark: SparkSession, path: str, with_files: bool = False,
+                 only: list[str] | None = None) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Read headed CSV export files and bind every record's fields by header name.
 
     Spark's CSV reader binds by position, so each file is read without a
@@ -88,13 +91,16 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> Da
     Files are not split (quoted line breaks), so a file's records stay in
     order within one task; that is what makes the first record the header.
     Returns the records (``file_name`` relative to ``path`` plus 50 text
-    fields), and with ``with_files`` also one row per file with its header.
+    fields), and with ``with_files`` also one row per file with its header and
+    modification time. ``only`` names the files to read, instead of all below ``path``.
     """
     full = F.col("_raw").isNotNull() & F.col(f"_c{_WIDTH - 1}").isNotNull()
-    longest = (_scan(spark, path, _WIDTH).where(full)
+    found = path if only is None else [re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in only]
+    longest = (_scan(spark, found, _WIDTH).where(full)
                .agg(F.max(_token_count(F.col("_raw")))).first()[0])
     width = max(_WIDTH, longest or 0)
-    rows = _scan(spark, path, width).select("*", F.col("_metadata.file_path").alias("_path"),
+    rows = _scan(spark, found, width).select("*", F.col("_metadata.file_path").alias("_path"),
+                                            F.col("_metadata.file_modification_time").alias("modified_at"),
                                             F.monotonically_increasing_id().alias("_pos"))
     slots = F.array(*(f"_c{i}" for i in range(width)))
     first = rows.groupBy("_path").agg(F.min("_pos").alias("_first"))
@@ -102,9 +108,9 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> Da
     header_rows = rows.where(F.col("_pos") == F.col("_first"))
     ntok = F.when(F.col("_raw").isNull(), F.lit(width)).otherwise(_token_count(F.col("_raw")))
     headers = header_rows.select(
-        "_path",
+        "_path", "modified_at",
         F.slice(slots, 1, F.least(ntok, F.lit(width))).alias("header"))
-    body = rows.where(F.col("_pos") > F.col("_first")).withColumn("_ntok", ntok).join(headers, "_path")
+    body = rows.where(F.col("_pos") > F.col("_first")).withColumn("_ntok", ntok).join(headers.drop("modified_at"), "_path")
     root = _plain_path(path).rstrip("/") + "/"
     rel = F.regexp_replace(_decoded_path(F.col("_path")), "^" + _quote_regex(root), "")
     fields = []
@@ -118,7 +124,7 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False) -> Da
     records = body.select(rel.alias("file_name"), *fields)
     if not with_files:
         return records
-    files = headers.select(rel.alias("file_name"), "header")
+    files = headers.select(rel.alias("file_name"), "header", "modified_at")
     return records, files
 
 

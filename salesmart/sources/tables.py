@@ -12,7 +12,11 @@ from pyspark.sql import types as T
 
 
 class Warehouse:
-    """A database of Parquet tables at a shared location."""
+    """A database of Parquet tables at a shared location.
+
+    The location counts only when the database is created; a database that the
+    catalog knows keeps its own.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "salesmart_dwh"):
         self.spark = spark
@@ -32,9 +36,9 @@ class Warehouse:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet")
 
-    def replace_table(self, df: DataFrame, table: str) -> DataFrame:
+    def replace_table(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Drop the table and recreate it from ``df``; returns the saved table."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(self.name(table))
         return self.read(table)
 
     def create_empty_like(self, df: DataFrame, table: str) -> None:

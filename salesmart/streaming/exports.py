@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import copy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.cleaning import clean_date, clean_float, clean_string
-from salesmart.plans.loading import lenient_value, strict_value, strict_violation
+from salesmart.plans.loading import breaks_strict_rules, lacks_fields, lenient_value, strict_value
 from salesmart.schema import FIELDS, STAGING_SCHEMA
 from salesmart.sources.files import route
 from salesmart.streaming.landing import BATCH_COLUMN, batch_writer, read_batches, read_landing, run_available
@@ -20,11 +18,7 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                                   T.StructField("modified_at", T.TimestampType())])
 
 
-def _schema(s: T.StructType) -> T.StructType:
-    return copy.deepcopy(s)
-
-
-def _typed_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def typed_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows of one batch's routed files, and the source-1 files quarantined whole.
 
     A source-1 file is quarantined when its header lacks a field or any of its
@@ -33,9 +27,7 @@ def _typed_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     routed = batch.withColumn("source", route(F.col("file_name"))).where(F.col("source").isNotNull())
     s1 = routed.where(F.col("source") == 1)
-    any_violation = F.exists(F.array(*[strict_violation(f) for f in FIELDS]), lambda r: r.isNotNull())
-    missing_field = F.size(F.array_except(F.array(*[F.lit(f) for f in FIELDS]), F.col("header"))) > 0
-    bad = (s1.where((F.col("is_record") & any_violation) | missing_field)
+    bad = (s1.where((F.col("is_record") & breaks_strict_rules()) | lacks_fields())
            .select("file_name", "modified_at").distinct())
     good1 = s1.join(bad.select("file_name"), "file_name", "left_anti").where(F.col("is_record"))
     rows1 = good1.select("file_name", "source", *[strict_value(f).alias(f) for f in FIELDS])
@@ -54,15 +46,15 @@ def ingest_exports(spark: SparkSession, landing: str, out: str, quarantine: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows, bad = _typed_batch(batch)
+        rows, bad = typed_batch(batch)
         rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
 
     run_available(read_landing(spark, landing, files_per_batch).writeStream
                   .foreachBatch(write).option("checkpointLocation", checkpoint))
-    rows = read_batches(spark, out, _schema(INGESTED_SCHEMA)).drop(BATCH_COLUMN)
-    bad = read_batches(spark, quarantine, _schema(QUARANTINE_SCHEMA)).drop(BATCH_COLUMN)
+    rows = read_batches(spark, out, INGESTED_SCHEMA).drop(BATCH_COLUMN)
+    bad = read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
     return rows, bad
 
 
@@ -85,7 +77,7 @@ def dedup_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     run_available(read_landing(spark, landing, files_per_batch).writeStream
                   .foreachBatch(batch_writer(out, build)).option("checkpointLocation", checkpoint))
-    return read_batches(spark, out, _schema(DEDUP_SCHEMA)).drop(BATCH_COLUMN)
+    return read_batches(spark, out, DEDUP_SCHEMA).drop(BATCH_COLUMN)
 
 
 # A record is late when dated before the latest date of earlier files minus this many days.
@@ -130,7 +122,7 @@ def daily_store_revenue(spark: SparkSession, landing: str, out: str, checkpoint:
                         clean_date(F.col("sale_date")).alias("sale_date"),
                         money.try_cast("decimal(20,0)").alias("_cents"))
                 .where(F.col("sale_date").isNotNull())).persist()
-        earlier = read_batches(spark, f"{base}/progress", _schema(PROGRESS_SCHEMA))
+        earlier = read_batches(spark, f"{base}/progress", PROGRESS_SCHEMA)
         latest = earlier.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest_date")).first()[0]
         late = (F.col("sale_date") < F.date_sub(F.lit(latest), LATE_AFTER_DAYS)) if latest else F.lit(False)
         marked = rows.withColumn("_late", late)
@@ -150,5 +142,5 @@ def daily_store_revenue(spark: SparkSession, landing: str, out: str, checkpoint:
     result = deltas.groupBy(*STORE_DAY_KEYS).agg(
         F.sum("orders").cast("long").alias("orders"),
         (F.sum("_cents") / 100).cast("decimal(20,2)").alias("revenue"))
-    progress = read_batches(spark, f"{base}/progress", _schema(PROGRESS_SCHEMA))
+    progress = read_batches(spark, f"{base}/progress", PROGRESS_SCHEMA)
     return result, progress

@@ -49,14 +49,21 @@ def test_reports_from_saved_star(spark, sf001, warehouse):
     assert _bag(wh.read("rpt_avg_order_size")) == _bag(jobs.rpt_avg_order_size(spark, sf001))
 
 
-def test_fact_export_reads_back_exactly(spark, sf001, warehouse):
+def test_fact_export_reads_back_exactly(warehouse):
     wh, _ = warehouse
-    path = work_dir(spark, "test-export")
-    per_folder = refresh.export_fact_by_month(wh.read("fact_sales"), path)
-    assert per_folder.agg(F.sum("rows")).first()[0] == wh.read("fact_sales").count()
-    assert _bag(refresh.read_fact_export(spark, path)) == _bag(wh.read("fact_sales"))
-    refresh.export_fact_by_month(wh.read("fact_sales"), path)
-    assert refresh.read_fact_export(spark, path).count() == wh.read("fact_sales").count()
+    for _ in range(2):
+        per_folder = refresh.export_fact_by_month(wh.read("fact_sales"), wh)
+        assert per_folder.agg(F.sum("rows")).first()[0] == wh.read("fact_sales").count()
+        assert _bag(wh.read(refresh.FACT_EXPORT).select(*star.FACT_COLUMNS)) == _bag(wh.read("fact_sales"))
+
+
+def test_jobs_share_one_warehouse(spark, sf001):
+    first = _bag(jobs.rpt_period_comparison(spark, sf001))
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    assert _bag(jobs.rpt_period_comparison(spark, sf001)) == first
+    assert {d.name for d in spark.catalog.listDatabases()} == databases
+    assert _bag(spark.table("salesmart.rpt_period_comparison")) == first
+    assert spark.catalog.tableExists("salesmart.rpt_sales_trends")
 
 
 def test_full_refresh_twice_is_stable(spark, sf001):
