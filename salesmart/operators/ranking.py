@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.keys import dense_ids
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-task top-k and a merge."""
@@ -30,3 +32,19 @@ def rank_within(df: DataFrame, groups: list[str], order: Column, max_rank: int,
              .where(F.col("_r1") <= max_rank).drop("_bucket", "_r1"))
     ranked = first.withColumn(name, F.rank().over(Window.partitionBy(*groups).orderBy(order)).cast("int"))
     return ranked.where(F.col(name) <= max_rank)
+
+
+def rank_all(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Every row with its rank (SQL RANK) in its group, largest ``value`` first, NULLs last.
+
+    A group may be as large as the table, so no window sorts it whole: rows are
+    numbered over range partitions, and a row's rank is the distance from the
+    first row of its group to the first row with its value.
+    """
+    placed = dense_ids(df, [F.col(group).asc_nulls_last(), F.col(value).desc_nulls_last()], "_place")
+    tied = placed.groupBy(F.col(group).alias("_g"), F.col(value).alias("_v")).agg(F.min("_place").alias("_first"))
+    starts = tied.groupBy(F.col("_g").alias("_group")).agg(F.min("_first").alias("_start"))
+    ranks = tied.join(starts, F.col("_g").eqNullSafe(F.col("_group"))).select(
+        "_g", "_v", (F.col("_first") - F.col("_start") + 1).cast("int").alias(name))
+    return (placed.join(ranks, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")))
+            .drop("_place", "_g", "_v"))

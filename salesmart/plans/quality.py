@@ -96,40 +96,33 @@ def _blank_flag(field: str) -> F.Column:
     return c.isNotNull() & is_blank(c)
 
 
+def _compared(field: str) -> F.Column:
+    """A value as bytes for exact comparison; texts longer than a SHA-256 digest are replaced by theirs."""
+    text = F.col(field).cast("string")
+    return F.when(F.octet_length(text) > 32, F.unhex(F.sha2(text, 256))).otherwise(F.encode(text, "UTF-8"))
+
+
 def staging_column_profile(sources: dict[int, DataFrame]) -> DataFrame:
     """Per source and column: rows, NULLs, blanks (empty or white-space text, zero, 1970-01-01), distinct values.
 
-    Columns are unpivoted into (column, value-as-text, blank) rows, so one
-    grouped aggregation covers all 50 columns; each task pre-aggregates its
-    (column, value) pairs before the shuffle.
+    Rows, NULLs and blanks come from one plain aggregate per source. Only the
+    distinct counts need a row per value; they shuffle at most 32 bytes of it.
     """
     parts = []
     for tag, df in sorted(sources.items()):
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(f).alias("column_name"), F.lit(i).alias("pos"),
-                     F.col(f).cast("string").alias("value"),
-                     F.coalesce(_blank_flag(f), F.lit(False)).alias("blank"))
-            for i, f in enumerate(FIELDS)]))
-        parts.append(df.select(F.lit(tag).cast("int").alias("source"), cells.alias("c")).select("source", "c.*"))
-    cells = reduce(lambda a, b: a.unionByName(b), parts)
-    per_value = cells.groupBy("source", "column_name", "pos", "value").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("blank").cast("long")).alias("_blanks"))
-    per_column = per_value.groupBy("source", "column_name", "pos").agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),
-        F.sum("_blanks").cast("long").alias("blanks"),
-        F.count("value").alias("distinct_values"))
-    # Tables with no rows still get their 50 rows.
-    empty = []
-    for tag in sorted(sources):
-        empty.append(cells.sparkSession.createDataFrame(
-            [(tag, f, i) for i, f in enumerate(FIELDS)], "source int, column_name string, pos int"))
-    keys = reduce(lambda a, b: a.unionByName(b), empty)
-    out = keys.join(per_column, ["source", "column_name", "pos"], "left")
-    return (out.select("source", "column_name",
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                         for c in ("rows", "nulls", "blanks", "distinct_values")], "pos")
-            .orderBy("source", "pos").drop("pos"))
+        totals = df.agg(F.count(F.lit(1)).alias("rows"),
+                        *[F.count(f).alias(f"known_{f}") for f in FIELDS],
+                        *[F.count_if(_blank_flag(f)).alias(f"blank_{f}") for f in FIELDS])
+        per_column = totals.select("rows", F.posexplode(F.array(*[
+            F.struct(F.lit(f).alias("column_name"), (F.col("rows") - F.col(f"known_{f}")).alias("nulls"),
+                     F.col(f"blank_{f}").alias("blanks")) for f in FIELDS])).alias("pos", "c")).select("pos", "rows", "c.*")
+        values = df.select(F.posexplode(F.array(*[_compared(f) for f in FIELDS])).alias("pos", "value"))
+        distinct = (values.where(F.col("value").isNotNull()).distinct()
+                    .groupBy("pos").agg(F.count(F.lit(1)).alias("distinct_values")))
+        parts.append(per_column.join(distinct, "pos", "left").select(
+            F.lit(tag).alias("source"), "column_name", "rows", "nulls", "blanks",
+            F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"), "pos"))
+    return reduce(lambda a, b: a.unionByName(b), parts).orderBy("source", "pos").drop("pos")
 
 
 def price_consistency(sources: dict[int, DataFrame]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY_SUM, exact_mean_cents, money_sum, percent_change
 from salesmart.operators.ranking import top_k
+from salesmart.plans.customers import NON_PERSON_IDS
 
 UNKNOWN_STORE = -1
 
@@ -235,10 +236,25 @@ def most_reviewed(products: DataFrame) -> DataFrame:
 
 # Customer reports --------------------------------------------------------
 
+# Parts over which the names of one shared customer id are spread.
+SHARED_ID_PARTS = 64
+
+
 def _customer_groups(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reduced facts joined to the names and countries of each customer.
+
+    The guest checkout and the unknown customer carry the names of all their
+    buyers. Those rows are spread over parts, and the single reduced fact row of
+    such an id is copied to each part, so that no task gets all the names.
+    """
+    shared = F.col("_id").isin([str(i) for i in NON_PERSON_IDS])
     dim = dim_weights(customers, "customer_id",
                       [F.col("customer_full_name").alias("customer_name"), F.col("customer_country")])
-    return _join_keys(dim, fact_by_key(fact, "customer_id", "customer_source"))
+    part = F.pmod(F.xxhash64("customer_name", "customer_country"), F.lit(SHARED_ID_PARTS)).cast("int")
+    parts = F.when(shared, F.sequence(F.lit(0), F.lit(SHARED_ID_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    by_key = fact_by_key(fact, "customer_id", "customer_source")
+    return _weighted(dim.withColumn("_part", F.when(shared, part).otherwise(0))
+                     .join(by_key.withColumn("_part", F.explode(parts)), ["_id", "_src", "_part"]))
 
 
 def _per_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:

@@ -72,16 +72,3 @@ def field_type(field: str) -> T.DataType:
 
 
 STAGING_SCHEMA = T.StructType([T.StructField(f, field_type(f), True) for f in FIELDS])
-
-# A record as text: the file it came from, then the 50 fields bound by header name.
-RAW_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType(), False)]
-    + [T.StructField(f, T.StringType(), True) for f in FIELDS]
-)
-
-# The index of export files: name, header field list and modification time.
-FILES_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType(), False),
-    T.StructField("header", T.ArrayType(T.StringType()), False),
-    T.StructField("modified_at", T.TimestampType(), False),
-])
