@@ -4,6 +4,10 @@ Every run of ``gram`` characters is hashed; of each ``window`` neighbouring
 hashes the smallest is kept, the rightmost one if several are equal. Two texts
 that share a passage of at least ``gram + window - 1`` characters therefore
 share a kept hash, and its positions say where.
+
+Short texts have a smaller window, so that half of a text suffices as the
+shared passage once it is a gram long. A smaller window keeps all hashes that a
+larger one keeps, so texts of any length stay comparable.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.text import texts
 
-GRAM, WINDOW = 24, 64
+GRAM, WINDOW = 12, 16
 # Texts are hashed in stretches of this many characters, which bounds memory.
 STRETCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -73,15 +77,20 @@ class Fingerprint:
         return shared / everything if everything else 1.0
 
 
-def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Fingerprint:
+def winnow(text: str, gram: int = GRAM, window: int | None = None) -> Fingerprint:
     """Fingerprint of a text by code points.
 
+    Without ``window`` it is ``WINDOW``, or less if half of the text is shorter
+    than ``gram + WINDOW - 1`` characters.
+
     A text shorter than a gram is one gram; one with fewer grams than a window
     is one window. An empty text has an empty fingerprint.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(codes):
         return Fingerprint(np.empty(0, np.uint32), np.empty(0, np.uint32))
+    if window is None:
+        window = min(WINDOW, max(1, (len(codes) + 1) // 2 - gram + 1))
     gram = min(gram, len(codes))
     grams = len(codes) - gram + 1
     window = min(window, grams)
@@ -98,7 +107,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Fingerprint:
     return Fingerprint((chosen >> np.uint64(32))[order].astype(np.uint32), positions[order].astype(np.uint32))
 
 
-def winnowed(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+def winnowed(text: Column, gram: int = GRAM, window: int | None = None) -> Column:
     """Fingerprint of a text column as array<struct<hash, position>>; NULL counts as empty."""
     kind = pa.list_(pa.struct([("hash", pa.int64()), ("position", pa.int64())]))
 
@@ -127,7 +136,7 @@ def _id_edges(docs: DataFrame, parts: int) -> list[int]:
     return sorted({*inner, found["last"]} - {None})
 
 
-def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int | None = None) -> DataFrame:
     """Fingerprint each document, its edited text and the likeness to the next document.
 
     Documents follow each other by descending doc_id, after the last comes the

@@ -48,6 +48,14 @@ def test_shared_passage_is_always_found():
         assert set(a.hashes.tolist()) & set(b.hashes.tolist())
 
 
+def test_half_edited_short_texts_are_alike():
+    for length in range(2 * winnowing.GRAM - 1, 200):
+        for seed in range(5):
+            text = prose(seed, 60)[:length]
+            for following in (prose(seed + 50, 60), "", "short"):
+                assert winnow(text).likeness(winnow(winnowing.edited(text, following))) > 0
+
+
 @pytest.mark.parametrize("partitions", ["1", "7"])
 def test_compare_with_next(spark, docs, rows, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
