@@ -1,12 +1,14 @@
 """Nearest neighbours by a forest of random-projection trees.
 
-The trees are fitted on a bounded sample: each node cuts its part of the sample
+The trees are fitted on a bounded sample of the different vectors: each node cuts its part of the sample
 in half by a hyperplane across the line between two of its vectors. All rows
 are then indexed by the leaf they reach in every tree.
 
 A query opens leaves from one queue shared by all trees, in the order of how
 far it lies from the worst cut on the way to the leaf, until the opened leaves
-hold ``share`` of the sample. All indexed rows in those leaves are candidates
+hold ``share`` of the sample, and at least ``LEAST`` vectors of it for each
+neighbour asked for. Tables with few different vectors are thus searched whole,
+and copies of a vector do not crowd out others. All indexed rows in those leaves are candidates
 and are ranked by their exact inner product. For vectors without clusters only
 a large share gives good recall; clustered ones need less.
 
@@ -29,6 +31,7 @@ from salesmart.llm.text import saved
 SAMPLE = 4096
 TREES, DEPTH = 32, 7
 SHARE = 0.6
+LEAST = 10
 QUERY_BLOCK = 4096
 ROW_BLOCK = 8192
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
@@ -66,11 +69,11 @@ class Forest:
             worst = np.stack([np.maximum(worst, cut), np.maximum(worst, -cut)], axis=2).reshape(len(worst), -1)
         return worst.ravel()
 
-    def opened(self, query: np.ndarray, share: float) -> np.ndarray:
-        """Which leaves a search opens before they hold ``share`` of the sample."""
+    def opened(self, query: np.ndarray, share: float, least: int) -> np.ndarray:
+        """Which leaves a search opens until they hold ``share`` and more than ``least`` vectors of the sample."""
         queue = self.queue(query)
         reached = queue[self.sample_leaves].min(axis=1)
-        last = min(len(reached) - 1, int(np.ceil(share * len(reached))))
+        last = min(len(reached) - 1, max(least, int(np.ceil(share * len(reached)))))
         return queue <= np.partition(reached, last)[last]
 
 
@@ -111,7 +114,7 @@ def _nearest(forest: Forest, share: float, k: int, query_ids: np.ndarray, querie
     """(query_id, vec_id, score) arrays of each query's k best candidates among the rows."""
     leaves = forest.leaves(rows)
     for query_id, query in zip(query_ids, queries, strict=True):
-        found = forest.opened(query, share)[leaves].any(axis=1) & (ids != query_id)
+        found = forest.opened(query, share, LEAST * k)[leaves].any(axis=1) & (ids != query_id)
         candidates = np.flatnonzero(found)
         # A product summed row by row, so that equal vectors get equal scores wherever they lie.
         near = candidates
@@ -145,8 +148,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, share:
         return spark.createDataFrame([], NEIGHBOURS)
     clean = clean.where(F.size("embedding") == lengths["n"])
 
-    drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < F.lit(1_000_003 * sample / lengths["count"])
-    fitted = fit_forest(_matrix(clean.where(drawn).orderBy("vec_id").toArrow()["embedding"].combine_chunks()), trees, depth)
+    different = clean.agg(F.count_distinct(F.xxhash64("embedding"))).first()[0]
+    drawn = F.pmod(F.xxhash64("embedding"), F.lit(1_000_003)) < F.lit(1_000_003 * sample / different)
+    chosen = clean.where(drawn).groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).orderBy("vec_id").toArrow()
+    fitted = fit_forest(_matrix(chosen["embedding"].combine_chunks()), trees, depth)
     forest = spark.sparkContext.broadcast(fitted)
 
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.

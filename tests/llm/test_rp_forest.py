@@ -50,3 +50,22 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert [i for i, _ in everyone[30]] == [0, 31]
     assert nearest_neighbours(df.limit(0), F.col("vec_id") == 0).count() == 0
     assert nearest_neighbours(df, F.col("vec_id") == -1).count() == 0
+
+
+@pytest.mark.parametrize("different", [2, 5, 21, 31, 60])
+def test_few_different_vectors_are_searched_whole(spark, different):
+    rng = np.random.default_rng(different)
+    vectors = [(i, rng.normal(size=16).tolist()) for i in range(different)]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found, expected = collect(nearest_neighbours(df, F.col("vec_id") % 2 == 0)), by_all_pairs(vectors, lambda i: i % 2 == 0, 20)
+    assert {q: [i for i, _ in near] for q, near in found.items()} == {q: [i for i, _ in near] for q, near in expected.items()}
+
+
+def test_recall_beside_many_copies(spark):
+    """A third of the rows are one vector amid the others, whose leaves are opened early."""
+    rng = np.random.default_rng(6)
+    vectors = [(i, (np.ones(32) if i % 3 == 1 else 1 + rng.normal(size=32)).tolist()) for i in range(3000)]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found, expected = collect(nearest_neighbours(df, F.col("vec_id") % 60 == 0)), by_all_pairs(vectors, lambda i: i % 60 == 0, 20)
+    hits = sum(len(dict(found[q]).keys() & dict(near).keys()) for q, near in expected.items())
+    assert hits >= 0.9 * 20 * len(expected)
