@@ -2,25 +2,28 @@
 
 The model predicts a word's class from the two words before it: the sum of two
 context vectors is compared with every class's vector, and a softmax gives
-normalised probabilities. The most frequent words are a class each; all rarer
-ones share a class, in which a word's probability comes from its count, with
-some mass held back for words never seen.
+normalised probabilities. The most frequent words are a class each; the rarer
+ones are dealt to classes by a hash, about as many classes as each has words.
+Inside such a class a second softmax tells the words apart: each has a vector of
+its own, and some mass is held back for words never seen.
 
 Everything is learnt from the whole training part of the corpus. Counts are
-summed by Spark. The vectors are trained in numpy with noise-contrastive
-estimation: each task runs over its own part of the texts, starting from the
-unigram distribution, and the results are averaged by size.
+summed by Spark. The vectors of the classes are trained in numpy with
+noise-contrastive estimation: each task runs over its own part of the texts,
+starting from the unigram distribution, and the results are averaged by size.
 
-Scoring looks up the counts of frequent words in a table of bounded size that
-every task holds. The other words of a document are joined with the counts.
+The occurrences of rarer words are then brought together by class. One task
+learns the vectors of a class's words and scores them, so no task needs the
+whole vocabulary.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +35,22 @@ from salesmart.llm.text import fold, saved, text_bytes
 
 FOLDS, HELD_OUT = 7, 2
 CLASSES, WIDTH = 1024, 24
-FREQUENT = 200_000
+FREQUENT = 20_000
 NOISE = 64
 BATCH = 4096
 LEAST_STEPS = 200
 CHUNK_TOKENS = 4_000_000
-# No word holds white space, so these keys stand for something else.
+# No word holds white space, so this one stands for something else.
 END = b"\n"
-_OWN_ROW = b" "
 
 
 @dataclass
 class Counts:
-    """Corpus totals, and the frequent words with their counts in descending order."""
+    """Corpus totals, and the frequent words with their counts in descending order.
+
+    The first ``classes - 1`` words are a class each, numbered from 1. ``rare`` has the
+    tokens of each class of rarer words; these are class 0 and those from ``classes`` on.
+    """
 
     tokens: int
     distinct: int
@@ -52,6 +58,20 @@ class Counts:
     words: dict[bytes, int]
     counts: np.ndarray
     classes: int
+    rare: np.ndarray | None = None
+
+    @property
+    def rare_classes(self) -> int:
+        return 1 if self.rare is None else len(self.rare)
+
+    @property
+    def all_classes(self) -> int:
+        return self.classes + self.rare_classes - 1
+
+    def rare_class(self, words: Iterable[bytes], n: int) -> np.ndarray:
+        """Class of each of ``n`` rarer words."""
+        number = np.fromiter(map(crc32, words), np.int64, n) % self.rare_classes
+        return np.where(number > 0, self.classes - 1 + number, 0)
 
     @property
     def rare_tokens(self) -> int:
@@ -66,13 +86,14 @@ class Counts:
         return np.log10((count + 1) / (self.tokens + self.distinct + 1))
 
     def within_rare(self, count: np.ndarray) -> np.ndarray:
-        """log10 probability of a word given that it is in the class of rare words."""
+        """log10 probability of a word, whatever its context, given that it is one of the rarer words."""
         held_back = self.discount * self.rare_words + 1
         return np.log10(np.where(count > 0, count - self.discount, held_back) / (self.rare_tokens + 1))
 
     def class_shares(self) -> np.ndarray:
-        """Unigram probability of each class; class 0 holds the rare words."""
-        return np.concatenate([[self.rare_tokens + 1], self.counts[:self.classes - 1]]) / (self.tokens + 1)
+        """Unigram probability of each class."""
+        rare = (np.array([self.rare_tokens]) if self.rare is None else self.rare) + 1 / self.rare_classes
+        return np.concatenate([rare[:1], self.counts[:self.classes - 1], rare[1:]]) / (self.tokens + 1)
 
 
 @dataclass
@@ -164,6 +185,43 @@ class Scorer:
         return out / np.log(10)
 
 
+def word_scores(aims: np.ndarray, context: np.ndarray, word: np.ndarray, learnt: np.ndarray, counts: Counts) -> np.ndarray:
+    """log10 probability of each occurrence of a word, given its class and context.
+
+    ``aims`` has the vector of each context. A word's own vector is that of a linear
+    discriminant: how far the contexts in which it was learnt lie from those of the
+    whole class. Words seen less often are drawn closer to the class, by as much as
+    the contexts of different words differ beyond chance.
+    """
+    times = np.bincount(word[learnt], minlength=word.max() + 1)
+    seen = np.flatnonzero(times)
+    place = np.full(len(times), len(seen))
+    place[seen] = np.arange(len(seen))
+    word, n, width = place[word], times[seen], aims.shape[1]
+    # The last place stands for all words never seen.
+    bias = counts.within_rare(np.append(n, 0)) * np.log(10)
+    bias[-1] -= np.log(counts.rare_classes)
+    vectors = np.zeros((len(bias), width))
+    if len(seen) > 1:
+        known, at = word[learnt], aims[context[learnt]].astype(np.float64)
+        at -= (centre := at.mean(axis=0))
+        means = np.stack([np.bincount(known, column) for column in at.T], axis=1) / n[:, None]
+        total = at.T @ at / len(at) + 1e-6 * np.eye(width)
+        between = (n * np.einsum("ij,ij->i", means @ np.linalg.inv(total), means)).sum() / width
+        trust = n * max(0.0, (between - len(seen) + 1) / len(at))
+        means *= (trust / (1 + trust))[:, None]
+        at -= means[known]
+        vectors[:-1] = means @ np.linalg.inv(0.95 * at.T @ at / len(at) + 0.05 * total)
+        bias[:-1] -= vectors[:-1] @ centre + (vectors[:-1] * means).sum(axis=1) / 2
+    vectors, bias = vectors.astype(np.float32), bias.astype(np.float32)
+    below = np.full(len(aims), np.log(np.exp(bias.astype(np.float64)).sum()))
+    for start in range(0, len(aims) if vectors.any() else 0, 1024):
+        scores = aims[start:start + 1024] @ vectors.T + bias
+        top = scores.max(axis=1)
+        below[start:start + 1024] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    return (np.einsum("ij,ij->i", aims[context], vectors[word]) + bias[word] - below[context]) / np.log(10)
+
+
 def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]]]:
     """Row numbers with the lower-case words and end mark of their texts, in groups of bounded size."""
     rows, words, size = [], [], 0
@@ -179,20 +237,23 @@ def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]
 
 
 def _numbers(words: list[list[bytes]], counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens in a row: number of the frequent word (-1: none), class, and context code."""
+    """For all tokens in a row: number of the word with a class of its own (-1: none), class, and context code."""
     lengths = [len(w) for w in words]
     flat = np.fromiter((n for w in words for n in map(counts.words.get, w, repeat(-1))), np.int64, sum(lengths))
-    classes = np.where((flat >= 0) & (flat < counts.classes - 1), flat + 1, 0)
+    flat[flat >= counts.classes - 1] = -1
+    classes, rare = flat + 1, np.flatnonzero(flat < 0)
+    every = list(chain.from_iterable(words))
+    classes[rare] = counts.rare_class(map(every.__getitem__, rare.tolist()), len(rare))
     starts = np.cumsum([0, *lengths[:-1]])
     # Before a text there are two end marks.
-    end = counts.words.get(END, -1)
-    end = end + 1 if 0 <= end < counts.classes - 1 else 0
+    end = counts.words.get(END, counts.classes)
+    end = end + 1 if end < counts.classes - 1 else int(counts.rare_class([END], 1)[0])
     last, second = np.roll(classes, 1), np.roll(classes, 2)
     last[starts] = end
     second[starts] = end
     following = starts + 1
     second[following[following < len(flat)]] = end
-    return flat, classes, last + counts.classes * second
+    return flat, classes, last + counts.all_classes * second
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -227,8 +288,14 @@ def summarise(counts: DataFrame, frequent: int = FREQUENT, classes: int = CLASSE
     head = counts.where(F.col("n") > above).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words = {word: i for i, word in enumerate(head["word"].to_pylist())}
     discount = total["once"] / (total["once"] + 2 * total["twice"]) if total["once"] else 0.5
-    return Counts(total["tokens"], total["distinct"], min(0.95, discount), words, head["n"].to_numpy(),
-                  min(classes, len(words) + 1))
+    found = Counts(total["tokens"], total["distinct"], min(0.95, discount), words, head["n"].to_numpy(),
+                   min(classes, len(words) + 1))
+    rare = np.zeros(max(1, round(found.rare_words ** 0.5)), np.int64)
+    sums = counts.groupBy((F.crc32("word") % len(rare)).alias("number")).agg(F.sum("n").alias("n")).toArrow()
+    rare[sums["number"].to_numpy()] = sums["n"].to_numpy()
+    for word, n in zip(head["word"].to_pylist()[:found.classes - 1], found.counts.tolist(), strict=False):
+        rare[crc32(word) % len(rare)] -= n
+    return replace(found, rare=rare)
 
 
 def train_model(training: DataFrame, counts: Counts) -> LogBilinear:
@@ -243,7 +310,7 @@ def train_model(training: DataFrame, counts: Counts) -> LogBilinear:
         def examples() -> None:
             unique, place = np.unique(np.concatenate(codes), return_inverse=True)
             weight = np.bincount(place, np.concatenate(times))
-            model.train(unique // counts.classes, unique % counts.classes, weight, counts.class_shares(), seed)
+            model.train(unique // counts.all_classes, unique % counts.all_classes, weight, counts.class_shares(), seed)
             codes.clear()
             times.clear()
 
@@ -251,7 +318,7 @@ def train_model(training: DataFrame, counts: Counts) -> LogBilinear:
         for batch in batches:
             for _, words in chunks(batch):
                 _, classes, contexts = _numbers(words, counts)
-                found, n = np.unique(contexts * counts.classes + classes, return_counts=True)
+                found, n = np.unique(contexts * counts.all_classes + classes, return_counts=True)
                 codes.append(found)
                 times.append(n)
                 seen, waiting = seen + len(classes), waiting + len(classes)
@@ -297,54 +364,70 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
     model = train_model(training, counts)
     shared = docs.sparkSession.sparkContext.broadcast((counts, model))
 
-    fields = [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("word", pa.binary()),
-              ("times", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-              ("score", pa.float64())]
+    sums = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    names = [field.split()[0] for field in sums.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    packed = ["class", "rows", "contexts", "words"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per document with the sums over frequent words, and one per rare word that it holds."""
+        """One row per document with its sums over classes and frequent words, and one per class of rarer words.
+
+        The latter holds all occurrences in a few documents; ``row`` is the first of them.
+        """
         counts, model = shared.value
-        scorer, first = Scorer(model), TaskContext.get().partitionId() << 33
-        base = np.append(counts.base(counts.counts), 0.0)
-        rare = np.append(counts.within_rare(counts.counts), 0.0)
-        rare[:counts.classes - 1] = 0
+        task = TaskContext.get().partitionId()
+        scorer, first = Scorer(model), task << 33
+        base = np.append(counts.base(counts.counts[:counts.classes - 1]), 0.0)
         for batch in batches:
             for rows, words in chunks(batch):
                 flat, classes, contexts = _numbers(words, counts)
                 lengths = np.array([len(w) for w in words])
                 starts = np.cumsum(lengths) - lengths
-                ids = first + np.arange(len(rows))
-                first += len(rows)
-                known = np.add.reduceat((flat >= 0).astype(np.int64), starts)
-                own = [pa.array(ids), batch["doc_id"].take(pa.array(rows)), batch["held_out"].take(pa.array(rows)),
-                       pa.array([_OWN_ROW + str(i).encode() for i in ids.tolist()], pa.binary()),
-                       pa.nulls(len(rows), pa.int64()), pa.array(lengths, pa.int64()), pa.array(known),
+                held = batch["held_out"].take(pa.array(rows))
+                own = [pa.array(first + np.arange(len(rows))), batch["doc_id"].take(pa.array(rows)), held, pa.array(lengths),
+                       pa.array(np.add.reduceat((flat >= 0).astype(np.int64), starts)),
                        pa.array(np.add.reduceat(base[flat], starts)),
-                       pa.array(np.add.reduceat(scorer.log10(contexts, classes) + rare[flat], starts))]
-                yield pa.RecordBatch.from_arrays(own, [name for name, _ in fields])
-                text = np.repeat(np.arange(len(rows)), lengths)
-                left: Counter = Counter()
-                for at in np.flatnonzero(flat < 0).tolist():
-                    row = text[at]
-                    left[(int(ids[row]), words[row][at - starts[row]])] += 1
-                if left:
-                    keys = list(zip(*left, strict=True))
-                    found = {"row": pa.array(keys[0], pa.int64()), "word": pa.array(keys[1], pa.binary()),
-                             "times": pa.array(left.values(), pa.int64())}
-                    yield pa.RecordBatch.from_arrays(
-                        [found[name] if name in found else pa.nulls(len(left), kind) for name, kind in fields],
-                        [name for name, _ in fields])
-
-    kinds = {pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary", pa.float64(): "double"}
-    pieces = docs.mapInArrow(score, ", ".join(f"{name} {kinds[kind]}" for name, kind in fields))
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 1) / F.lit(float(counts.tokens + counts.distinct + 1)))
-    within = F.when(n > 0, n - F.lit(counts.discount)).otherwise(F.lit(counts.discount * counts.rare_words + 1.0))
-    within = F.log10(within / F.lit(counts.rare_tokens + 1.0))
-    return (pieces.join(table, "word", "left").groupBy("row")
+                       pa.array(np.add.reduceat(scorer.log10(contexts, classes), starts)),
+                       # Below 0 there are no classes, so each task's documents stay together.
+                       pa.array(np.full(len(rows), -1 - task)), *[pa.nulls(len(rows), pa.binary())] * 3]
+                yield pa.RecordBatch.from_arrays(own, names + packed)
+
+                rare = np.flatnonzero(flat < 0)
+                rare = rare[np.argsort(classes[rare], kind="stable")]
+                found, begin = np.unique(classes[rare], return_index=True)
+                # The lowest bit says whether the document is held out.
+                text = np.repeat(2 * np.arange(len(rows)) + held.to_numpy(zero_copy_only=False), lengths)[rare].astype(np.int32)
+                every = list(chain.from_iterable(words))
+                parts = [(a, b) for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(rare)], strict=False) if b > a]
+                columns = [[text[a:b].tobytes() for a, b in parts], [contexts[rare[a:b]].astype(np.int32).tobytes() for a, b in parts],
+                           [b" ".join([every[i] for i in rare[a:b].tolist()]) for a, b in parts]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(parts), first)), *(pa.nulls(len(parts), kind) for kind in kinds[1:]), pa.array(found),
+                     *(pa.array(column, pa.binary()) for column in columns)], names + packed)
+                first += len(rows)
+
+    def score_class(held: pa.Table) -> pa.Table:
+        """Sums over the words of one class for each document that holds some."""
+        if held["class"][0].as_py() < 0:
+            return held.select(names)
+        counts, model = shared.value
+        text, context = (np.concatenate([np.frombuffer(b, np.int32) for b in held[name].to_pylist()]) for name in packed[1:3])
+        row = np.repeat(held["row"].to_numpy(), [len(b) // 4 for b in held["rows"].to_pylist()]) + text // 2
+        numbers: dict[bytes, int] = {}
+        words = b" ".join(held["words"].to_pylist()).split(b" ")
+        word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+        learnt = text % 2 == 0
+        used, context = np.unique(context, return_inverse=True)
+        n = np.bincount(word[learnt], minlength=len(numbers))[word]
+        aims = model.last[used % counts.all_classes] + model.second[used // counts.all_classes]
+        rows, place = np.unique(row, return_inverse=True)
+        each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(aims, context, word, learnt, counts))]
+        return pa.table([pa.array(rows), *(pa.nulls(len(rows), kind) for kind in kinds[1:4]), pa.array(each[0].astype(np.int64)),
+                         pa.array(each[1]), pa.array(each[2])], names)
+
+    pieces = docs.mapInArrow(score, f"{sums}, class long, rows binary, contexts binary, words binary")
+    return (pieces.groupBy("class").applyInArrow(score_class, sums).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-                 F.sum(F.coalesce("n_known", F.when(n > 0, F.col("times")), F.lit(0))).alias("n_known"),
-                 F.lit(counts.tokens).cast("long").alias("train_tokens"),
-                 F.sum(F.coalesce("base_score", F.col("times") * base)).alias("base_score"),
-                 F.sum(F.coalesce("score", F.col("times") * within)).alias("score"))
+                 F.sum("n_known").alias("n_known"), F.lit(counts.tokens).cast("long").alias("train_tokens"),
+                 F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
             .drop("row"))

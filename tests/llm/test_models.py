@@ -100,7 +100,22 @@ def test_probabilities_sum_to_one():
         assert (10 ** scorer.log10(np.full(11, context), np.arange(11))).sum() == pytest.approx(1, rel=1e-5)
 
 
-def test_model_learns_word_order(spark):
+def test_word_probabilities_in_a_class_sum_to_one():
+    rng = np.random.default_rng(3)
+    word = np.append(rng.integers(0, 20, 2000), 20)
+    aims = rng.normal(size=(20, 8)).astype(np.float32)
+    learnt = np.arange(2001) < 2000
+    counts = lm.Counts(2000, 20, 0.5, {}, np.array([], int), 1)
+    # Each word mostly follows its own context; every word is then asked for in context 4.
+    context = np.where(rng.random(2001) < 0.8, word % 20, rng.integers(0, 20, 2001))
+    asked = [np.concatenate(pair) for pair in ((context, np.full(21, 4)), (word, np.arange(21)), (learnt, np.zeros(21, bool)))]
+    found = 10 ** lm.word_scores(aims, *asked, counts)[-21:]
+    assert found.sum() == pytest.approx(1, rel=1e-4)
+    assert found.argmax() == 4
+
+
+@pytest.mark.parametrize(("classes", "most"), [(6, 0.5), (lm.CLASSES, 0.9)])
+def test_model_learns_word_order(spark, classes, most):
     """Held-out texts in which each word decides the next are likelier than under unigrams."""
     follows = dict(zip(WORDS, WORDS[1:] + WORDS[:1], strict=True))
     rows = []
@@ -109,6 +124,6 @@ def test_model_learns_word_order(spark):
         for _ in range(150):
             words.append(follows[words[-1]])
         rows.append((i, " ".join(words)))
-    found = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).where("held_out")
+    found = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), classes=classes).where("held_out")
     score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
-    assert score > 0.9 * base
+    assert score > most * base
