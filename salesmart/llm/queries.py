@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (language_model, mixing, packing, quality, rp_forest, secret_scan, simhash, token_store,
-                           toxicity, winnowing)
+from salesmart.llm import (filter_audit, language_model, mixing, packing, quality, rp_forest, secret_scan, simhash,
+                           token_store, toxicity, winnowing)
 from salesmart.llm.text import read_table, word_count
 from salesmart.session import work_dir
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under the corpus's own language model."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
