@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (filter_audit, language_model, mixing, packing, quality, rp_forest, secret_scan, simhash,
-                           token_store, toxicity, winnowing)
+from salesmart.llm import (chosen_path, filter_audit, language_model, mixing, packing, quality, rp_forest, secret_scan,
+                           simhash, token_store, toxicity, winnowing)
 from salesmart.llm.text import read_table, word_count
 from salesmart.session import work_dir
 
@@ -74,3 +74,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each source, for every order of the filters."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by its word shingles."""
+    return chosen_path.shingle_groups(read_table(spark, data_dir, "documents"))
