@@ -39,6 +39,8 @@ _RNG = np.random.default_rng(12)
 _FACTORS = _RNG.integers(0, 1 << 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RNG.integers(0, 1 << 63, SKETCH, np.uint64)
 _SETS = "doc_id long, n long, key long, tokens array<long>, sketch binary, hashes binary"
+# Stands for a missing doc_id where documents are compared by id.
+_NO_ID = (1 << 63) - 1
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -104,6 +106,17 @@ def _agreement(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
+def _full_sets(docs: DataFrame, sets: DataFrame, keys: DataFrame, shingle_words: int) -> DataFrame:
+    """key and hashes of some sets, made again from their documents' texts.
+
+    Few documents have anything like a near copy, so this costs less than keeping
+    the hashes of all. A set can come more than once, if its document is repeated.
+    """
+    wanted = saved(sets.select("key", "first").join(keys.distinct(), "key", "left_semi").select("first"), "compared-documents")
+    texts = docs.join(broadcast_if_small(wanted), F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("first"), "left_semi")
+    return saved(shingle_sets(texts, shingle_words).select("key", "hashes"), "compared-sets")
+
+
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     @F.arrow_udf("boolean")
@@ -111,11 +124,9 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         return pa.array([_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                          for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = saved(full.join(used, "key", "left_semi").groupBy("key").agg(F.first("hashes").alias("hashes")), "compared-sets")
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("hashes").alias("_b")), "b")
-            .where(similar("_a", "_b")).select("a", "b"))
+    return (pairs.join(full.select(F.col("key").alias("a"), F.col("hashes").alias("_a")), "a")
+            .join(full.select(F.col("key").alias("b"), F.col("hashes").alias("_b")), "b")
+            .where(similar("_a", "_b")).select("a", "b").distinct())
 
 
 def _roots(sets: DataFrame) -> DataFrame:
@@ -194,8 +205,7 @@ def _links(cells: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    sets = full.join(cells.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("hashes").alias("hashes"))
-    return cells.join(sets, "key").groupBy("cell").applyInArrow(link, "a long, b long")
+    return cells.join(full, "key").groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def shingle_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
@@ -207,8 +217,9 @@ def shingle_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -
     texts have no shingles and stay alone. Each repeated row is returned; a row
     without doc_id takes part but never names a group. Other columns are not read.
     """
-    full = saved(shingle_sets(docs, shingle_words), "shingle-sets")
-    sets = saved(full.where("n > 0").groupBy("key").agg(F.min(F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("first"),
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    every = saved(shingle_sets(docs, shingle_words).drop("hashes"), "shingle-sets")
+    sets = saved(every.where("n > 0").groupBy("key").agg(F.min(F.coalesce("doc_id", F.lit(_NO_ID))).alias("first"),
                                                         F.first(F.struct("n", "tokens", "sketch")).alias("_s"))
                  .select("key", "first", "_s.*"), "different-sets")
     nodes = _roots(sets)
@@ -219,17 +230,20 @@ def shingle_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -
     to_head = (members.where((F.col("key") != F.col("head.key")) & can_be)
                .where(_agreement(F.col("sketch"), F.col("head.sketch")) >= least_agreement(percent))
                .select(F.col("head.key").alias("a"), F.col("key").alias("b")).distinct())
-    links = saved(_confirmed(saved(to_head, "pairs-with-heads"), full, percent), "links-to-heads")
+    pairs = saved(to_head, "pairs-with-heads")
+    full = _full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("key")), shingle_words)
+    links = saved(_confirmed(pairs, full, percent), "links-to-heads")
     linked = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("part"))
     open_members = (members.drop("head").join(linked, "key", "left").withColumn("part", F.coalesce("part", "key")))
     cells = saved(_promising(_compared_nodes(open_members, percent), percent), "promising-members")
+    full = _full_sets(docs, sets, cells.select("key"), shingle_words)
     links = links.unionAll(saved(_links(cells, full, percent), "links-in-nodes"))
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "key")
     smallest = parts.join(sets.select("key", "first"), "key").groupBy("component").agg(F.min("first").alias("component_id"))
     named = parts.join(smallest, "component").select("key", "component_id")
-    groups = (sets.join(named, "key", "left")
-              .select("key", F.nullif(F.coalesce("component_id", "first"), F.lit((1 << 63) - 1)).alias("component_id")))
+    groups = saved(sets.join(named, "key", "left").select(
+        "key", F.nullif(F.coalesce("component_id", "first"), F.lit(_NO_ID)).alias("component_id")), "shingle-groups")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (full.select("doc_id", "n", "key").join(groups, "key", "left")
+    return (every.select("doc_id", "n", "key").join(broadcast_if_small(groups), "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
