@@ -89,8 +89,13 @@ def _alike(n: np.ndarray, other: int, percent: int) -> np.ndarray:
     return 100 * np.minimum(n, other) >= percent * np.maximum(n, other)
 
 
+def _contained(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """1 for each value that an ascending array holds, else 0."""
+    return (ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values).astype(np.int64)
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
+    both = int(_contained(a, b).sum())
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
@@ -198,10 +203,17 @@ def _links(cells: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         pairs = []
         for i in range(len(n)):
             near = np.flatnonzero((part[i + 1:] != part[i]) & _alike(n[i + 1:], n[i], percent)) + i + 1
-            for j in near[(sketch[near] == sketch[i]).mean(axis=1) >= least].tolist():
-                if part[i] != part[j] and _similar(sets[i], sets[j], percent):
-                    pairs.append((keys[i], keys[j]))
-                    part[part == part[j]] = part[i]
+            agreement = (sketch[near] == sketch[i]).mean(axis=1)
+            # The likeliest first, as one link spares the other members of its group.
+            near = near[np.argsort(-agreement, kind="stable")][:np.count_nonzero(agreement >= least)]
+            while len(near):
+                some, near = near[:64], near[64:]
+                shared = np.add.reduceat(_contained(np.concatenate([sets[j] for j in some]), sets[i]), np.cumsum(n[some]) - n[some])
+                for j in some[100 * shared >= percent * (n[i] + n[some] - shared)].tolist():
+                    if part[i] != part[j]:
+                        pairs.append((keys[i], keys[j]))
+                        part[part == part[j]] = part[i]
+                near = near[part[near] != part[i]]
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
