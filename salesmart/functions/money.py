@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,13 @@ def money_sum(c: Column) -> Column:
 def exact_mean_cents(total: Column, count: Column) -> Column:
     """total / count rounded half away from zero to cents; NULL when count is 0.
 
-    The quotient is taken on decimals, so no binary rounding enters.
+    Whole cents are divided as integers: a decimal quotient keeps a limited number
+    of digits, and rounding that again can turn 1.004999875 into 1.01.
     """
-    q = F.try_divide(total, count.cast("decimal(20,0)"))
-    return F.round(q, 2).cast(MONEY)
+    cents = (F.abs(total) * 100).cast("decimal(38,0)")
+    whole = F.nullif(count, F.lit(0)).cast("decimal(20,0)")
+    mean = F.call_function("div", 2 * cents + whole, 2 * whole).cast("decimal(20,0)")
+    return (F.when(total < 0, -mean).otherwise(mean) * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def percent_change(cur: Column, prev: Column) -> Column:
