@@ -10,6 +10,9 @@ dimension to a weight (row count) per key and attribute tuple, and the join
 of the two reduced sides multiplies sums by weights. Distinct counts need no
 weight. Each reduction aggregates partially in every task before its
 shuffle, so hot keys cost one row per task.
+
+Facts and dimension rows may also come already summed up (``upkeep.py`` keeps such
+tables current): a fact then stands for ``sales`` of them, a dimension row for ``rows``.
 """
 
 from __future__ import annotations
@@ -63,19 +66,32 @@ def listing(name: str) -> list[Column]:
             for c in LISTED_BY[name]]
 
 
+def summed_sales(fact: DataFrame) -> DataFrame:
+    """Facts with the columns sales, quantity, revenue and priced (sales with a total)."""
+    if "sales" in fact.columns:
+        return fact
+    return fact.withColumns({"sales": F.lit(1).cast("long"), "quantity": F.col("sale_quantity").cast("long"),
+                             "revenue": F.col("sale_total_price"), "priced": F.col("sale_total_price").isNotNull().cast("long")})
+
+
+def summed_rows(dim: DataFrame) -> DataFrame:
+    """Dimension rows with the number of rows that each stands for."""
+    return dim if "rows" in dim.columns else dim.withColumn("rows", F.lit(1).cast("long"))
+
+
 def fact_by_key(fact: DataFrame, id_col: str, source_col: str) -> DataFrame:
     """Facts reduced per (id, source): rows, quantity and revenue sums, non-NULL counts."""
-    return fact.groupBy(F.col(id_col).alias("_id"), F.col(source_col).alias("_src")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("sale_quantity").alias("_qty"),
-        F.sum("sale_total_price").alias("_rev"),
-        F.count("sale_total_price").alias("_n_price"))
+    return summed_sales(fact).groupBy(F.col(id_col).alias("_id"), F.col(source_col).alias("_src")).agg(
+        F.sum("sales").alias("_n"),
+        F.sum("quantity").alias("_qty"),
+        F.sum("revenue").alias("_rev"),
+        F.sum("priced").alias("_n_price"))
 
 
 def dim_weights(dim: DataFrame, id_col: str, attrs: list[Column], extra: list[Column] | None = None) -> DataFrame:
     """Dimension rows reduced per (id, source, attributes) to a weight ``_w``."""
-    return dim.groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_src"), *attrs).agg(
-        F.count(F.lit(1)).alias("_w"), *(extra or []))
+    return summed_rows(dim).groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_src"), *attrs).agg(
+        F.sum("rows").alias("_w"), *(extra or []))
 
 
 def _weighted(joined: DataFrame) -> DataFrame:
@@ -107,7 +123,8 @@ def top_10_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Ten (id, name, category) groups with the largest quantity sold, with revenue and mean rating."""
     rating = F.col("product_rating").cast("decimal(3,1)")
     dim = dim_weights(products, "product_id", [F.col("product_name"), F.col("product_category")],
-                      [F.sum(rating).alias("_rsum"), F.count(rating).alias("_rcnt")])
+                      [F.sum(rating * F.col("rows")).alias("_rsum"),
+                       F.sum(F.when(rating.isNotNull(), F.col("rows"))).alias("_rcnt")])
     j = _join_keys(dim, fact_by_key(fact, "product_id", "product_source"))
     g = j.groupBy(F.col("_id").alias("product_id"), "product_name", "product_category").agg(
         F.sum("_wqty").alias("total_quantity_sold"),
@@ -164,11 +181,12 @@ def top_5_suppliers(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def supplier_avg_price(products: DataFrame) -> DataFrame:
     """Per supplier: distinct products and the mean product price over product rows."""
-    named = products.where(F.col("supplier_name").isNotNull() & (F.col("supplier_name") != ""))
+    named = summed_rows(products).where(F.col("supplier_name").isNotNull() & (F.col("supplier_name") != ""))
     price = F.col("product_price").cast("decimal(10,2)")
     return named.groupBy("supplier_name", "supplier_country").agg(
         F.count_distinct("product_id").alias("product_count"),
-        (F.sum(price).cast("double") / F.count(price).cast("double")).alias("avg_product_price"))
+        (F.sum(price * F.col("rows")).cast("double")
+         / F.sum(F.when(price.isNotNull(), F.col("rows"))).cast("double")).alias("avg_product_price"))
 
 
 def sales_by_supplier_country(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -185,8 +203,15 @@ RATING_LABEL_TOP = "Top 5 Highest Rated"
 RATING_LABEL_BOTTOM = "Bottom 5 Lowest Rated"
 
 
+def _each_row(products: DataFrame, k: int) -> DataFrame:
+    """Product rows one by one, as far as the first ``k`` in any order can hold them."""
+    if "rows" not in products.columns:
+        return products
+    return products.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("rows", F.lit(k))))).drop("_copy", "rows")
+
+
 def _rated_rows(products: DataFrame) -> DataFrame:
-    return products.where(F.col("product_rating").isNotNull()).select(
+    return _each_row(products, 5).where(F.col("product_rating").isNotNull()).select(
         "product_id", "product_name", "product_category",
         F.col("product_rating").cast("double").alias("product_rating"),
         F.col("product_reviews").cast("int").alias("product_reviews"))
@@ -227,7 +252,7 @@ def rating_vs_sales(products: DataFrame, fact: DataFrame) -> DataFrame:
 
 def most_reviewed(products: DataFrame) -> DataFrame:
     """The twenty product rows with the most reviews, compared as numbers."""
-    rows = products.select(
+    rows = _each_row(products, 20).select(
         "product_id", "product_name", "product_category",
         F.col("product_rating").cast("double").alias("product_rating"),
         F.col("product_reviews").cast("int").alias("product_reviews"))
@@ -293,11 +318,11 @@ def customer_avg_check(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def sales_trends(fact: DataFrame) -> DataFrame:
     """Per calendar (year, month) of the sale: orders, quantity, revenue, mean order value."""
     d = F.col("date_id")
-    return fact.groupBy(F.year(d).cast("long").alias("year"), F.month(d).cast("long").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("sale_quantity").cast("long").alias("total_quantity"),
-        money_sum(F.sum("sale_total_price")).alias("total_revenue"),
-        exact_mean_cents(F.sum("sale_total_price"), F.count("sale_total_price")).alias("avg_order_value"))
+    return summed_sales(fact).groupBy(F.year(d).cast("long").alias("year"), F.month(d).cast("long").alias("month")).agg(
+        F.sum("sales").alias("order_count"),
+        F.sum("quantity").alias("total_quantity"),
+        money_sum(F.sum("revenue")).alias("total_revenue"),
+        exact_mean_cents(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"))
 
 
 def period_comparison(trends: DataFrame) -> DataFrame:
@@ -321,10 +346,10 @@ def avg_order_size(trends: DataFrame) -> DataFrame:
 
 def _per_store(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Facts with a known store, reduced per store id before the join to the store attributes."""
-    per_id = (fact.where(F.col("store_id") != UNKNOWN_STORE).groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("sale_total_price").alias("_rev"),
-        F.count("sale_total_price").alias("_n_price")))
+    per_id = (summed_sales(fact).where(F.col("store_id") != UNKNOWN_STORE).groupBy("store_id").agg(
+        F.sum("sales").alias("_n"),
+        F.sum("revenue").alias("_rev"),
+        F.sum("priced").alias("_n_price")))
     return per_id.join(stores, "store_id")
 
 

@@ -102,9 +102,13 @@ def dim_products_dedup(sources: dict[int, DataFrame]) -> DataFrame:
 
 def dim_stores(sources: dict[int, DataFrame]) -> DataFrame:
     """Distinct (name, city, country) with a name, numbered in that order (NULLs last)."""
-    u = tagged_union(sources, ["store_name", "store_city", "store_country"])
-    stores = u.where(F.col("store_name").isNotNull()).select("store_name", "store_city", "store_country").distinct()
-    order = [F.col(c).asc_nulls_last() for c in ("store_name", "store_city", "store_country")]
+    return number_stores(tagged_union(sources, STORE_COLUMNS[1:]))
+
+
+def number_stores(rows: DataFrame) -> DataFrame:
+    """The store dimension from any rows that name stores."""
+    stores = rows.where(F.col("store_name").isNotNull()).select(*STORE_COLUMNS[1:]).distinct()
+    order = [F.col(c).asc_nulls_last() for c in STORE_COLUMNS[1:]]
     return dense_ids(stores, order, "store_id").select(*STORE_COLUMNS)
 
 
@@ -118,8 +122,8 @@ def dim_date(sources: dict[int, DataFrame]) -> DataFrame:
                     weekday_name(d).alias("day_of_week"), season(d).alias("season")))
 
 
-def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
-    """Sales facts without sale ids: staging rows with a customer, with their store id.
+def look_up_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the store id to rows that name a store and its city.
 
     The store lookup is a left equi-join on (name, city): NULL never matches,
     an unmatched row keeps store -1, and a pair in several countries matches
@@ -128,6 +132,13 @@ def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
     otherwise shuffles both sides, with adaptive execution splitting the
     partition of a flagship store that holds a large share of the sales.
     """
+    lookup = stores.select("store_id", F.col("store_name").alias("_sn"), F.col("store_city").alias("_sc"))
+    joined = sales.join(lookup, (F.col("store_name") == F.col("_sn")) & (F.col("store_city") == F.col("_sc")), "left")
+    return joined.withColumn("store_id", F.coalesce(F.col("store_id"), F.lit(UNKNOWN_STORE)).cast("long")).drop("_sn", "_sc")
+
+
+def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
+    """Sales facts without sale ids: staging rows with a customer, with their store id."""
     u = tagged_union(sources, [
         "sale_customer_id", "sale_seller_id", "sale_product_id", "store_name", "store_city",
         "sale_date", "sale_quantity", "sale_total_price"])
@@ -137,12 +148,7 @@ def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
         _text("sale_product_id").alias("product_id"), F.col("source").alias("product_source"),
         "store_name", "store_city", F.col("sale_date").alias("date_id"),
         "sale_quantity", "sale_total_price")
-    lookup = stores.select("store_id", F.col("store_name").alias("_sn"), F.col("store_city").alias("_sc"))
-    joined = sales.join(lookup, (F.col("store_name") == F.col("_sn")) & (F.col("store_city") == F.col("_sc")), "left")
-    return joined.select(
-        "customer_id", "customer_source", "seller_id", "seller_source", "product_id", "product_source",
-        F.coalesce(F.col("store_id"), F.lit(UNKNOWN_STORE)).cast("long").alias("store_id"),
-        "date_id", "sale_quantity", "sale_total_price")
+    return look_up_store(sales, stores).select(*FACT_COLUMNS[1:])
 
 
 def fact_sales(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
