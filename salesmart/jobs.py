@@ -15,7 +15,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (analytics, baskets, customers, deliveries, estimates, forecast, loading, quality,
-                             refresh, reports, star)
+                             refresh, reports, star, upkeep)
+from salesmart.plans import store_keys as permanent_keys
 from salesmart.session import work_dir
 from salesmart.sources import files as files_source
 from salesmart.sources.staging import read_staging, read_table
@@ -94,7 +95,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports: each job replaces its table and returns the saved rows -------------
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return refresh.save_report(name, partial(getattr, StarInputs(spark, data_dir)), _warehouse(spark))
+    return reports.save_report(name, partial(getattr, StarInputs(spark, data_dir)), _warehouse(spark))
 
 
 def rpt_top_10_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,21 +377,50 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(*_exports(spark, data_dir), _warehouse(spark))
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export files, then apply the inbox to them; returns the file versions now held.
+def _apply_inbox(spark: SparkSession, data_dir: str, wh: Warehouse) -> str:
+    """Apply the files of the inbox to those loaded; returns the delivery's id."""
+    return deliveries.apply_delivery(read_table(spark, data_dir, "inbox_files"), read_table(spark, data_dir, "inbox_rows"), wh)
 
-    The star and the reports are rebuilt from the records held. The files that
-    were refused are listed in the table ``refused_files``.
-    """
+
+def _load_exports(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse that holds the export files."""
     wh = _warehouse(spark)
     deliveries.start(wh)
     deliveries.apply_delivery(*_exports(spark, data_dir), wh)
-    deliveries.apply_delivery(read_table(spark, data_dir, "inbox_files"), read_table(spark, data_dir, "inbox_rows"), wh)
+    return wh
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export files, then apply the inbox to them; returns the file versions now held.
+
+    The reports are brought up to date from sums that the inbox only changes. The
+    star is written anew, because sale ids are dense in the order of dates. The
+    files that were refused are listed in the table ``refused_files``.
+    """
+    wh = _load_exports(spark, data_dir)
+    _apply_inbox(spark, data_dir, wh)
     refresh.build_star(deliveries.staging(wh), wh)
-    refresh.build_reports(wh)
+    upkeep.rebuild_reports(wh, deliveries.listed(wh))
     return deliveries.held_versions(wh)
 
 
+def restated_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the inbox changes each month's orders and revenue."""
+    wh = _load_exports(spark, data_dir)
+    return deliveries.restated_revenue(wh, _apply_inbox(spark, data_dir, wh))
+
+
+def store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permanent store keys: numbered for the export files, continued for the inbox."""
+    wh = _load_exports(spark, data_dir)
+    permanent_keys.start(wh)
+    permanent_keys.number_new_stores(upkeep.current(wh, "store_rows", deliveries.listed(wh)), wh)
+    _apply_inbox(spark, data_dir, wh)
+    stores = upkeep.current(wh, "store_rows", deliveries.listed(wh))
+    permanent_keys.number_new_stores(stores, wh)
+    return permanent_keys.keys_with_state(stores, wh)
+
+
 def refresh_from_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from a folder of exported CSV files; returns the log of the run."""
     return refresh.refresh_from_csv_folder(spark, folder, _warehouse(spark))

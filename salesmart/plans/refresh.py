@@ -8,7 +8,6 @@ failing step stops the job, leaving the tables of later steps untouched.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,30 +61,12 @@ def build_star_over_jdbc(sources: dict[int, DataFrame], url: str) -> DataFrame:
     return jdbc_replace(star.fact_sales(sources, stores), url, "fact_sales")
 
 
-def save_report(name: str, star_table: Callable[[str], DataFrame], wh: Warehouse) -> DataFrame:
-    """Build one report from the star, replace its table and return the saved rows in their listing order.
-
-    The period comparison and the average order size read the saved sales
-    trends. The top/bottom rated table is created empty, then filled by two
-    appends.
-    """
-    build, needs = reports.REPORTS[name]
-    inputs = [wh.read("rpt_sales_trends") if n == "trends" else star_table(n) for n in needs]
-    if name == "rpt_top_bottom_rated":
-        wh.create_empty_like(build(*inputs), name)
-        wh.append_rows(reports.top_rated(*inputs), name)
-        wh.append_rows(reports.bottom_rated(*inputs), name)
-    else:
-        wh.replace_table(build(*inputs), name)
-    return wh.read(name).orderBy(*reports.listing(name))
-
-
 def build_reports(wh: Warehouse) -> DataFrame:
     """Write the eighteen reports from the saved star schema."""
     saved = {"fact": wh.read("fact_sales"), "products": wh.read("dim_products"),
              "customers": wh.read("dim_customers"), "stores": wh.read("dim_stores")}
     for name in reports.REPORTS:
-        save_report(name, saved.__getitem__, wh)
+        reports.save_report(name, saved.__getitem__, wh)
     return _counts(wh, list(reports.REPORTS))
 
 

@@ -17,12 +17,15 @@ tables current): a fact then stands for ``sales`` of them, a dimension row for `
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY_SUM, exact_mean_cents, money_sum, percent_change
 from salesmart.operators.ranking import top_k
 from salesmart.plans.customers import NON_PERSON_IDS
+from salesmart.sources.tables import Warehouse
 
 UNKNOWN_STORE = -1
 
@@ -402,3 +405,21 @@ REPORTS = {
     "rpt_rating_vs_sales": (rating_vs_sales, ("products", "fact")),
     "rpt_most_reviewed": (most_reviewed, ("products",)),
 }
+
+
+def save_report(name: str, star_table: Callable[[str], DataFrame], wh: Warehouse) -> DataFrame:
+    """Build one report from the star, replace its table and return the saved rows in their listing order.
+
+    The period comparison and the average order size read the saved sales
+    trends. The top/bottom rated table is created empty, then filled by two
+    appends.
+    """
+    build, needs = REPORTS[name]
+    inputs = [wh.read("rpt_sales_trends") if n == "trends" else star_table(n) for n in needs]
+    if name == "rpt_top_bottom_rated":
+        wh.create_empty_like(build(*inputs), name)
+        wh.append_rows(top_rated(*inputs), name)
+        wh.append_rows(bottom_rated(*inputs), name)
+    else:
+        wh.replace_table(build(*inputs), name)
+    return wh.read(name).orderBy(*listing(name))

@@ -102,12 +102,17 @@ def dim_products_dedup(sources: dict[int, DataFrame]) -> DataFrame:
 
 def dim_stores(sources: dict[int, DataFrame]) -> DataFrame:
     """Distinct (name, city, country) with a name, numbered in that order (NULLs last)."""
-    return number_stores(tagged_union(sources, STORE_COLUMNS[1:]))
+    return number_stores(store_rows(sources))
+
+
+def store_rows(sources: dict[int, DataFrame]) -> DataFrame:
+    """Name, city and country of the store on every staging row that names one."""
+    return tagged_union(sources, STORE_COLUMNS[1:]).where(F.col("store_name").isNotNull()).drop("source")
 
 
 def number_stores(rows: DataFrame) -> DataFrame:
-    """The store dimension from any rows that name stores."""
-    stores = rows.where(F.col("store_name").isNotNull()).select(*STORE_COLUMNS[1:]).distinct()
+    """The store dimension from the name, city and country of stores; repeats do not matter."""
+    stores = rows.select(*STORE_COLUMNS[1:]).distinct()
     order = [F.col(c).asc_nulls_last() for c in STORE_COLUMNS[1:]]
     return dense_ids(stores, order, "store_id").select(*STORE_COLUMNS)
 
@@ -137,18 +142,22 @@ def look_up_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return joined.withColumn("store_id", F.coalesce(F.col("store_id"), F.lit(UNKNOWN_STORE)).cast("long")).drop("_sn", "_sc")
 
 
-def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
-    """Sales facts without sale ids: staging rows with a customer, with their store id."""
+def sales_with_stores(sources: dict[int, DataFrame]) -> DataFrame:
+    """Staging rows with a customer as facts that still name their store."""
     u = tagged_union(sources, [
         "sale_customer_id", "sale_seller_id", "sale_product_id", "store_name", "store_city",
         "sale_date", "sale_quantity", "sale_total_price"])
-    sales = u.where(F.col("sale_customer_id").isNotNull()).select(
+    return u.where(F.col("sale_customer_id").isNotNull()).select(
         _text("sale_customer_id").alias("customer_id"), F.col("source").alias("customer_source"),
         _text("sale_seller_id").alias("seller_id"), F.col("source").alias("seller_source"),
         _text("sale_product_id").alias("product_id"), F.col("source").alias("product_source"),
         "store_name", "store_city", F.col("sale_date").alias("date_id"),
         "sale_quantity", "sale_total_price")
-    return look_up_store(sales, stores).select(*FACT_COLUMNS[1:])
+
+
+def fact_rows(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
+    """Sales facts without sale ids: staging rows with a customer, with their store id."""
+    return look_up_store(sales_with_stores(sources), stores).select(*FACT_COLUMNS[1:])
 
 
 def fact_sales(sources: dict[int, DataFrame], stores: DataFrame) -> DataFrame:
