@@ -14,8 +14,8 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import (analytics, baskets, customers, deliveries, estimates, forecast, loading, quality,
-                             refresh, reports, star, upkeep)
+from salesmart.plans import (activity, analytics, baskets, customers, deliveries, estimates, forecast, loading, quality,
+                             refresh, reports, spelling, star, upkeep)
 from salesmart.plans import store_keys as permanent_keys
 from salesmart.session import work_dir
 from salesmart.sources import files as files_source
@@ -272,6 +272,16 @@ def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_history(read_staging(spark, data_dir))
 
 
+def sales_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.sales_as_of(read_staging(spark, data_dir))
+
+
+def rpt_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the monthly customer bitmaps and reports from them."""
+    monthly = activity.monthly_customers(read_staging(spark, data_dir))
+    return activity.active_customers(_warehouse(spark).replace_table(monthly, "monthly_customers"))
+
+
 def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.also_bought(read_staging(spark, data_dir))
 
@@ -291,6 +301,10 @@ def store_lookup_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_lookup_ambiguity(sources, star.dim_stores(sources))
 
 
+def store_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.store_spelling_fixes(read_staging(spark, data_dir))
+
+
 def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_staging_rows(read_staging(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import strip_ws
@@ -75,15 +75,14 @@ def customer_segments_kmeans(sources: dict[int, DataFrame], k: int = SEGMENTS, s
             .select("customer_id", "source", "recency_days", "frequency", "monetary", "segment"))
 
 
-def customer_history(sources: dict[int, DataFrame]) -> DataFrame:
-    """Customer attributes over time: one row per period in which they stayed the same.
+def _by_date() -> WindowSpec:
+    return Window.partitionBy("customer_id", "source").orderBy("valid_from")
 
-    A customer's state on a day is the first of that day's attribute tuples in
-    ascending order. A new period starts when the state differs from that of the
-    previous sale date by more than case and surrounding white space. The last
-    period is open (``valid_to`` NULL), so a dated sale falls in exactly one.
 
-    Sales are reduced to one state per customer and day before the windows, so
+def _customer_days(sources: dict[int, DataFrame]) -> DataFrame:
+    """One row per customer and sale date, with the customer's state and whether it differs from the date before.
+
+    Sales are reduced to one state per customer and day before the window, so
     even the shared guest account brings no more rows than there are days.
     """
     s = sales(sources, ["sale_customer_id", "sale_date", *CUSTOMER_ATTRIBUTES]).where(
@@ -92,10 +91,38 @@ def customer_history(sources: dict[int, DataFrame]) -> DataFrame:
                     F.col("sale_date").alias("valid_from"),
                     *[F.col(c).cast("string").alias(c) for c in CUSTOMER_ATTRIBUTES])
     states = first_per_key(text, ["customer_id", "source", "valid_from"], CUSTOMER_ATTRIBUTES)
-    by_date = Window.partitionBy("customer_id", "source").orderBy("valid_from")
     compared = F.struct(*[F.lower(strip_ws(F.col(c))).alias(c) for c in CUSTOMER_ATTRIBUTES])
-    starts = (states.withColumn("_state", compared)
-              .withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(by_date)))
-              .where("_changed"))
+    return (states.withColumn("_state", compared)
+            .withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(_by_date()))).drop("_state"))
+
+
+def customer_history(sources: dict[int, DataFrame]) -> DataFrame:
+    """Customer attributes over time: one row per period in which they stayed the same.
+
+    A customer's state on a day is the first of that day's attribute tuples in
+    ascending order. A new period starts when the state differs from that of the
+    previous sale date by more than case and surrounding white space. The last
+    period is open (``valid_to`` NULL), so a dated sale falls in exactly one.
+    """
+    starts = _customer_days(sources).where("_changed")
     return starts.select("customer_id", "source", "valid_from",
-                         F.date_sub(F.lead("valid_from").over(by_date), 1).alias("valid_to"), *CUSTOMER_ATTRIBUTES)
+                         F.date_sub(F.lead("valid_from").over(_by_date()), 1).alias("valid_to"), *CUSTOMER_ATTRIBUTES)
+
+
+def sales_as_of(sources: dict[int, DataFrame]) -> DataFrame:
+    """Every sale with its customer's attributes in the period that holds its date.
+
+    Periods start on sale dates, so each customer's sale dates are given their
+    period first. Sales then find it by an equal date, instead of meeting all the
+    periods of their customer. Sales without a date have no attributes.
+    """
+    period = F.struct("valid_from", *CUSTOMER_ATTRIBUTES)
+    days = (_customer_days(sources)
+            .withColumn("_period", F.last(F.when(F.col("_changed"), period), ignorenulls=True).over(_by_date()))
+            .select("customer_id", "source", F.col("valid_from").alias("sale_date"), "_period"))
+    sold = sales(sources, ["sale_customer_id", "sale_product_id", "sale_date", "sale_quantity", "sale_total_price"])
+    return (sold.where(F.col("sale_customer_id").isNotNull())
+            .select(F.col("sale_customer_id").cast("string").alias("customer_id"), "source",
+                    F.col("sale_product_id").cast("string").alias("product_id"), "sale_date", "sale_quantity", "sale_total_price")
+            .join(days, ["customer_id", "source", "sale_date"], "left")
+            .select("customer_id", "source", "product_id", "sale_date", "sale_quantity", "sale_total_price", "_period.*"))
