@@ -39,6 +39,8 @@ FREQUENT = 20_000
 NOISE = 64
 BATCH = 4096
 LEAST_STEPS = 200
+# Sums of products of exponentials below this are taken anew, term by term.
+SMALL = np.float32(1e-20)
 CHUNK_TOKENS = 4_000_000
 # No word holds white space, so this one stands for something else.
 END = b"\n"
@@ -156,43 +158,67 @@ class LogBilinear:
                 part -= rate * slope / np.sqrt(sum_of_squares)
 
     def normaliser(self, contexts: np.ndarray) -> np.ndarray:
-        """Log of the softmax denominator for each context."""
-        n, out = len(self.bias), np.empty(len(contexts), np.float32)
-        for at in range(0, len(contexts), BATCH):
-            some = contexts[at:at + BATCH]
-            scores = (self.last[some % n] + self.second[some // n]) @ self.target.T + self.bias
-            top = scores.max(axis=1)
-            out[at:at + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        return out
-
-
-class Scorer:
-    """Normalised log-probabilities; keeps the denominator of every context met so far."""
-
-    def __init__(self, model: LogBilinear):
-        self.model = model
-        self.known = np.full(len(model.bias) ** 2, np.nan, np.float32)
+        """Log of the softmax denominator of each context, in ascending order."""
+        return log_sums(self.last, self.second, self.target, self.bias, contexts)
 
     def log10(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        used = np.unique(contexts)
-        new = used[np.isnan(self.known[used])]
-        self.known[new] = self.model.normaliser(new)
-        n, out = len(self.model.bias), np.empty(len(targets))
+        """log10 probability of each class in its context."""
+        n, out = len(self.bias), np.empty(len(targets))
+        used, place = np.unique(contexts, return_inverse=True)
+        below = self.normaliser(used)
         for at in range(0, len(targets), 1 << 16):
             c, t = contexts[at:at + (1 << 16)], targets[at:at + (1 << 16)]
-            aim = self.model.last[c % n] + self.model.second[c // n]
-            out[at:at + (1 << 16)] = np.einsum("ij,ij->i", aim, self.model.target[t]) + self.model.bias[t] - self.known[c]
+            aim = self.last[c % n] + self.second[c // n]
+            out[at:at + (1 << 16)] = np.einsum("ij,ij->i", aim, self.target[t]) + self.bias[t] - below[place[at:at + (1 << 16)]]
         return out / np.log(10)
 
 
-def word_scores(aims: np.ndarray, context: np.ndarray, word: np.ndarray, learnt: np.ndarray, counts: Counts) -> np.ndarray:
+def log_sums(last: np.ndarray, second: np.ndarray, target: np.ndarray, bias: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Log of the softmax denominator of each context (ascending codes ``last + n * second``).
+
+    A context's vector is a sum of two, so the exponential of a score is a product:
+    the exponentials are taken once per class and not once per context, and the
+    denominators are matrix products. Contexts are handled in groups of equal
+    second last classes, so memory grows with the number of classes only.
+    """
+    n, out = len(last), np.empty(len(contexts), np.float32)
+    scores = last @ target.T + bias
+    top = scores.max(axis=1)
+    of_last = np.exp(scores - top[:, None])
+    starts = np.searchsorted(contexts // n, np.arange(0, n + 64, 64))
+    for block, (a, b) in enumerate(zip(starts, starts[1:], strict=False)):
+        if a == b:
+            continue
+        scores = second[64 * block:64 * block + 64] @ target.T
+        highest = scores.max(axis=1)
+        row, column = contexts[a:b] // n - 64 * block, contexts[a:b] % n
+        if b - a > n:
+            sums = (np.exp(scores - highest[:, None]) @ of_last.T)[row, column]
+        else:
+            of_second, sums = np.exp(scores - highest[:, None]), np.empty(b - a, np.float32)
+            for at in range(0, b - a, 4096):
+                sums[at:at + 4096] = np.einsum("ij,ij->i", of_second[row[at:at + 4096]], of_last[column[at:at + 4096]])
+        out[a:b] = np.log(np.maximum(sums, SMALL)) + top[column] + highest[row]
+        # Where the two vectors point to different classes, the products are too small to be exact.
+        weak = np.flatnonzero(sums <= SMALL)
+        for some in np.array_split(weak, -(-len(weak) // 1024)) if len(weak) else ():
+            scores = (last[column[some]] + second[64 * block + row[some]]) @ target.T + bias
+            most = scores.max(axis=1)
+            out[a + some] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
+    return out
+
+
+def word_scores(model: LogBilinear, contexts: np.ndarray, context: np.ndarray, word: np.ndarray, learnt: np.ndarray,
+                counts: Counts) -> np.ndarray:
     """log10 probability of each occurrence of a word, given its class and context.
 
-    ``aims`` has the vector of each context. A word's own vector is that of a linear
+    ``context`` gives its place among the different ``contexts``, in ascending order. A word's own vector is that of a linear
     discriminant: how far the contexts in which it was learnt lie from those of the
     whole class. Words seen less often are drawn closer to the class, by as much as
     the contexts of different words differ beyond chance.
     """
+    n_classes = len(model.bias)
+    aims = model.last[contexts % n_classes] + model.second[contexts // n_classes]
     times = np.bincount(word[learnt], minlength=word.max() + 1)
     seen = np.flatnonzero(times)
     place = np.full(len(times), len(seen))
@@ -214,11 +240,10 @@ def word_scores(aims: np.ndarray, context: np.ndarray, word: np.ndarray, learnt:
         vectors[:-1] = means @ np.linalg.inv(0.95 * at.T @ at / len(at) + 0.05 * total)
         bias[:-1] -= vectors[:-1] @ centre + (vectors[:-1] * means).sum(axis=1) / 2
     vectors, bias = vectors.astype(np.float32), bias.astype(np.float32)
-    below = np.full(len(aims), np.log(np.exp(bias.astype(np.float64)).sum()))
-    for start in range(0, len(aims) if vectors.any() else 0, 1024):
-        scores = aims[start:start + 1024] @ vectors.T + bias
-        top = scores.max(axis=1)
-        below[start:start + 1024] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    if vectors.any():
+        below = log_sums(model.last, model.second, vectors, bias, contexts)
+    else:
+        below = np.full(len(aims), np.log(np.exp(bias.astype(np.float64)).sum()))
     return (np.einsum("ij,ij->i", aims[context], vectors[word]) + bias[word] - below[context]) / np.log(10)
 
 
@@ -376,7 +401,7 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
         """
         counts, model = shared.value
         task = TaskContext.get().partitionId()
-        scorer, first = Scorer(model), task << 33
+        first = task << 33
         base = np.append(counts.base(counts.counts[:counts.classes - 1]), 0.0)
         for batch in batches:
             for rows, words in chunks(batch):
@@ -387,7 +412,7 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
                 own = [pa.array(first + np.arange(len(rows))), batch["doc_id"].take(pa.array(rows)), held, pa.array(lengths),
                        pa.array(np.add.reduceat((flat >= 0).astype(np.int64), starts)),
                        pa.array(np.add.reduceat(base[flat], starts)),
-                       pa.array(np.add.reduceat(scorer.log10(contexts, classes), starts)),
+                       pa.array(np.add.reduceat(model.log10(contexts, classes), starts)),
                        # Below 0 there are no classes, so each task's documents stay together.
                        pa.array(np.full(len(rows), -1 - task)), *[pa.nulls(len(rows), pa.binary())] * 3]
                 yield pa.RecordBatch.from_arrays(own, names + packed)
@@ -419,9 +444,8 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
         learnt = text % 2 == 0
         used, context = np.unique(context, return_inverse=True)
         n = np.bincount(word[learnt], minlength=len(numbers))[word]
-        aims = model.last[used % counts.all_classes] + model.second[used // counts.all_classes]
         rows, place = np.unique(row, return_inverse=True)
-        each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(aims, context, word, learnt, counts))]
+        each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(model, used, context, word, learnt, counts))]
         return pa.table([pa.array(rows), *(pa.nulls(len(rows), kind) for kind in kinds[1:4]), pa.array(each[0].astype(np.int64)),
                          pa.array(each[1]), pa.array(each[2])], names)
 

@@ -5,10 +5,11 @@ packed by best-two-fit: a bin is filled greedily with the longest pieces that
 fit; then its smallest piece is swapped for two waiting pieces that together
 fill the enlarged gap more tightly.
 
-Each task packs the pieces of its own input split from a pool of bounded size,
-so nothing is shuffled. The pool is topped up while bins are made, which keeps
-short pieces at hand to close gaps; only the last bins of a split can stay
-loose.
+Each task packs the pieces of its own input split from a pool of bounded size.
+The pool is topped up while bins are made, which keeps short pieces at hand to
+close gaps; only the last bins of a split can stay loose. Their pieces, few of
+each split, are brought together and packed again, so the result is as tight
+however many splits there are.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import text_bytes
+from salesmart.llm.text import saved, text_bytes
 from salesmart.llm.word_encoder import ID, encoder, tokenizer_path
 
 POOL = 8192
-# Sequence numbers of a split start at its partition number times this.
-SPLIT_SHIFT = 33
+# Sequence numbers of a split start at its partition number, shifted by these bits; repacked ones have the top bit set.
+SPLIT_SHIFT, REPACKED = 33, 1 << 62
+# A bin with more than this part of its capacity open is loose.
+LOOSE = 1 / 256
+LOOSE_PIECES = 250_000
 
 
 @dataclass
@@ -137,12 +141,32 @@ def packed_sequences(docs: DataFrame, capacity: int = 4096, end_id: int = 1, tok
 
         for sequence, members in enumerate(pack(cut(batches), capacity)):
             offset = 0
+            loose = sum(length for length, _ in members) < capacity * (1 - LOOSE)
             for length, (doc_id, piece, start, crc, ids) in members:
-                rows.append((doc_id, piece, start, length, crc, first + sequence, offset, *[ids] * with_ids))
+                at = (None, None) if loose else (first + sequence, offset)
+                rows.append((doc_id, piece, start, length, crc, *at, *[ids] * with_ids))
                 offset += length
             if len(rows) >= 4096:
                 yield flush()
         if rows:
             yield flush()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(place, schema)
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, kind = REPACKED + (TaskContext.get().partitionId() << SPLIT_SHIFT), None
+
+        def pieces() -> Iterator[tuple[int, dict]]:
+            nonlocal kind
+            for batch in batches:
+                kind = batch.schema
+                for row in batch.to_pylist():
+                    yield row["length"], row
+
+        for sequence, members in enumerate(pack(pieces(), capacity)):
+            offsets = np.cumsum([0, *(length for length, _ in members)]).tolist()
+            yield pa.RecordBatch.from_pylist([row | {"sequence_id": first + sequence, "offset": at}
+                                              for (_, row), at in zip(members, offsets, strict=False)], kind)
+
+    placed = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(place, schema), "packed-pieces")
+    loose = placed.where(F.col("sequence_id").isNull())
+    tasks = 1 + loose.count() // LOOSE_PIECES
+    return placed.where(F.col("sequence_id").isNotNull()).unionAll(loose.repartition(tasks).mapInArrow(repack, schema))

@@ -146,11 +146,19 @@ def simhash_groups(docs: DataFrame, radius: int = 2, shingle_words: int = 3) ->
 def keep_one_per_group(docs: DataFrame, radius: int = 2, shingle_words: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays.
 
-    Repeated rows of one doc_id and text count as copies. Rows without doc_id are kept.
+    NULL and empty texts form one group. Repeated rows of one doc_id and text count
+    as copies; a doc_id with different texts counts as different documents. Rows
+    without doc_id are kept. All columns stay as they are.
     """
-    groups = simhash_groups(docs, radius, shingle_words)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    again = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-            .withColumn("_row", F.row_number().over(again))
-            .where(F.col("doc_id").isNull() | (F.col("_row") == 1)).select(*docs.columns))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    prints = saved(docs.where(F.col("doc_id").isNotNull())
+                   .select(F.struct("doc_id", text_hash).alias("document"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
+                   "simhash")
+    first = saved(prints.groupBy("fingerprint").agg(F.min("document").alias("first")), "simhash-first")
+    parts = connected_components(close_links(first.select("fingerprint"), radius), "a", "b").withColumnRenamed("node", "fingerprint")
+    chosen = (first.join(parts, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+              .agg(F.min("first").alias("first")).select("first.*", F.lit(True).alias("chosen")))
+    again = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
+    return (docs.select(F.struct("*").alias("document"), "doc_id", text_hash).join(chosen, ["doc_id", "text_hash"], "left")
+            .withColumn("row", F.row_number().over(again))
+            .where(F.col("doc_id").isNull() | (F.col("chosen") & (F.col("row") == 1))).select("document.*"))

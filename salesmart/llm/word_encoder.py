@@ -8,6 +8,8 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ID = np.dtype("<u4")
@@ -31,7 +33,7 @@ class WordEncoder:
     back from there.
     """
 
-    def __init__(self, path: str, remember: int = 400_000, longest: int = 48, block: int = 1 << 20):
+    def __init__(self, path: str, remember: int = 1_000_000, longest: int = 48, block: int = 1 << 22):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -76,31 +78,52 @@ class WordEncoder:
     def _blocks(self, texts: list[bytes]) -> Iterator[list[bytes]]:
         part, size = [], 0
         for text in texts:
-            part.append(text)
+            # Special tokens are written "<|...|>" and only match in their own case.
+            part.append(text if b"<|" in text else text.lower())
             size += len(text)
             if size >= self.block:
                 yield part
                 part, size = [], 0
-        yield part
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Ids of each UTF-8 text, in order."""
-        for part in self._blocks(texts):
-            # Special tokens are written "<|...|>" and only match in their own case.
-            split = [(text if b"<|" in text else text.lower()).split() for text in part]
-            words = set().union(*split)
-            if len(self.young) + len(words) > self.remember:
-                self.young, self.old = {}, self.young
-            missing = words.difference(self.young)
-            again = missing.intersection(self.old)
-            self.young.update((w, self.old[w]) for w in again)
-            new = self._encode_words(missing - again)
+        if part:
+            yield part
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """Ids of different words."""
+        if len(self.young) + len(words) > self.remember:
+            self.young, self.old = {}, self.young
+        ids = list(map(self.young.get, words))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        if missing:
+            again = {w: self.old[w] for w in (words[i] for i in missing) if w in self.old}
+            self.young.update(again)
+            new = self._encode_words({words[i] for i in missing}.difference(again))
             self.young.update(new)
-            for found in split:
-                yield np.frombuffer(b"".join(map(self.young.__getitem__, found)), ID)
+            for i in missing:
+                ids[i] = self.young[words[i]]
             for word in new:
                 if len(word) > self.longest:
                     del self.young[word]
+        return ids
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of each UTF-8 text, in order.
+
+        A block of texts is split and its words are numbered by column; the ids of
+        all its words are then gathered at once.
+        """
+        for part in self._blocks(texts):
+            split = pc.ascii_split_whitespace(pa.array(part, pa.large_binary()).cast(pa.large_string()))
+            words = split.flatten().dictionary_encode()
+            found = self._look_up(words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+            lengths = np.fromiter(map(len, found), np.int64, len(found)) // ID.itemsize
+            place, ids = words.indices.to_numpy(), np.frombuffer(b"".join(found), ID)
+            sizes = lengths[place]
+            ends = np.append(0, np.cumsum(sizes))
+            first = (np.cumsum(lengths) - lengths)[place]
+            ids = ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+            bounds = ends[split.offsets.to_numpy()].tolist()
+            for start, end in zip(bounds, bounds[1:], strict=False):
+                yield ids[start:end]
 
 
 @functools.cache

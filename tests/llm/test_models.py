@@ -95,21 +95,33 @@ def test_probabilities_sum_to_one():
     rare = np.append(n[10:], [1] * 40 + [2] * 10)
     assert (10 ** counts.within_rare(np.append(rare, 0))).sum() == pytest.approx(1)
     assert counts.class_shares().sum() == pytest.approx(1)
-    scorer = lm.Scorer(lm.LogBilinear.start(counts.class_shares()))
+    model = lm.LogBilinear.start(counts.class_shares())
     for context in (0, 37, 120):
-        assert (10 ** scorer.log10(np.full(11, context), np.arange(11))).sum() == pytest.approx(1, rel=1e-5)
+        assert (10 ** model.log10(np.full(11, context), np.arange(11))).sum() == pytest.approx(1, rel=1e-5)
+
+
+@pytest.mark.parametrize(("n_contexts", "scale"), [(40, 1), (6000, 1), (6000, 6)])
+def test_scores_equal_a_plain_softmax(n_contexts, scale):
+    rng, n = np.random.default_rng(1), 90
+    model = lm.LogBilinear(*(rng.normal(scale=scale, size=(n, 12)).astype(np.float32) for _ in range(3)), rng.normal(size=n).astype(np.float32))
+    contexts, targets = rng.integers(0, n * n, n_contexts), rng.integers(0, n, n_contexts)
+    scores = ((model.last[contexts % n] + model.second[contexts // n]) @ model.target.T + model.bias).astype(np.float64)
+    scores -= scores.max(axis=1, keepdims=True)
+    plain = scores[np.arange(n_contexts), targets] - np.log(np.exp(scores).sum(axis=1))
+    assert np.allclose(model.log10(contexts, targets), plain / np.log(10), rtol=1e-4, atol=1e-3)
 
 
 def test_word_probabilities_in_a_class_sum_to_one():
     rng = np.random.default_rng(3)
     word = np.append(rng.integers(0, 20, 2000), 20)
-    aims = rng.normal(size=(20, 8)).astype(np.float32)
+    # Contexts 0 to 19: the second last class is always 0.
+    model = lm.LogBilinear(rng.normal(size=(20, 8)).astype(np.float32), np.zeros((20, 8), np.float32), np.zeros((20, 8)), np.zeros(20))
     learnt = np.arange(2001) < 2000
     counts = lm.Counts(2000, 20, 0.5, {}, np.array([], int), 1)
     # Each word mostly follows its own context; every word is then asked for in context 4.
     context = np.where(rng.random(2001) < 0.8, word % 20, rng.integers(0, 20, 2001))
     asked = [np.concatenate(pair) for pair in ((context, np.full(21, 4)), (word, np.arange(21)), (learnt, np.zeros(21, bool)))]
-    found = 10 ** lm.word_scores(aims, *asked, counts)[-21:]
+    found = 10 ** lm.word_scores(model, np.arange(20), *asked, counts)[-21:]
     assert found.sum() == pytest.approx(1, rel=1e-4)
     assert found.argmax() == 4
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,11 +15,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from salesmart.llm import elias_fano
-from salesmart.llm.packing import pack, packed_sequences
+from salesmart.llm.packing import Pool, pack, packed_sequences
 from salesmart.llm.token_store import Block, read_token_store, stored_documents, write_token_store
 from salesmart.llm.word_encoder import WordEncoder, tokenizer_path
 from salesmart.session import work_dir
 
+from .conftest import prose
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -71,6 +74,26 @@ def test_packing_is_tight_and_whole():
     assert len(bins) <= 1.01 * sum(lengths) / 1000 + 1
 
 
+def test_two_pieces_against_all_pairs():
+    rng = random.Random(5)
+    for _ in range(300):
+        pool, lengths = Pool(60), [rng.randint(1, 59) for _ in range(rng.randint(0, 9))]
+        for n in lengths:
+            pool.add(n, None)
+        room, more_than = rng.randint(1, 60), rng.randint(0, 40)
+        sums = [a + b for a, b in itertools.combinations(lengths, 2) if more_than < a + b <= room]
+        found = pool.two(room, more_than)
+        assert sum(found or (0,)) == max(sums, default=0)
+        assert found is None or not Counter(found) - Counter(lengths)
+
+
+def test_many_splits_pack_as_tightly(spark):
+    texts = [(i, prose(i, int(random.Random(i).lognormvariate(4.5, 0.8)) + 1)) for i in range(1500)]
+    packed = packed_sequences(spark.createDataFrame(texts, "doc_id long, text string").repartition(60), 2048, with_ids=False)
+    rows = packed.select("sequence_id", "length").collect()
+    assert len({r.sequence_id for r in rows}) <= 1.02 * sum(r.length for r in rows) / 2048 + 1
+
+
 def test_smallest_piece_gives_way_to_two_that_fit():
     # Greedy: 6 + 3 leaves 1 open; 2 + 2 in place of 3 fill the bin.
     assert sorted(n for n, _ in next(pack(iter([(6, ""), (3, ""), (2, ""), (2, "")]), 10))) == [2, 2, 6]
