@@ -21,27 +21,35 @@ from salesmart.session import work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain rejects."""
+    """Drop the documents that the classifier chain rejects; NULL texts count as empty and repeated rows are judged alike."""
     return drop_toxic(docs, harm_labels(read_table(spark, data_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints differ in two bits or fewer."""
+    """Keep one document of each group whose fingerprints differ in two bits or fewer.
+
+    Repeated rows and all NULL and empty texts are copies; rows without doc_id stay.
+    """
     return keep_one_per_group(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a credential."""
+    """Drop documents that hold a credential; NULL and empty texts hold none."""
     return docs.where(F.size(secret_spans(F.col("text"))) == 0)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for."""
-    return repeat_by_copies(mix_sources(docs.withColumn("size", word_count(F.col("text"))))).select(*docs.columns)
+    """Take each document as often as the mix of sources asks for.
+
+    NULL and empty texts have no words and stay once if their source has none,
+    else as often as its other documents; rows without a source are one source.
+    """
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return repeat_by_copies(mix_sources(whole)).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every piece with its place in a sequence of 4096 tokens."""
+    """Token ids of every piece with its place in a sequence of 4096 tokens; NULL and empty texts are an end mark."""
     return packed_sequences(docs)
 
 
