@@ -27,6 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +99,13 @@ class Counts:
         return np.concatenate([rare[:1], self.counts[:self.classes - 1], rare[1:]]) / (self.tokens + 1)
 
 
+def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each value to its row; rows may repeat."""
+    order = np.argsort(rows, kind="stable")
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    total[rows[order[starts]]] += np.add.reduceat(values[order], starts)
+
+
 @dataclass
 class LogBilinear:
     """Context vectors for the last and the second last class, class vectors and biases."""
@@ -147,9 +155,9 @@ class LogBilinear:
             false = share[:, None] / (1 + np.exp(-np.clip(false, -30, 30)))
             slopes = [np.zeros_like(part) for part in (self.last, self.second, self.target, self.bias)]
             back = real[:, None] * self.target[target] + false @ self.target[noise]
-            np.add.at(slopes[0], last, back)
-            np.add.at(slopes[1], second, back)
-            np.add.at(slopes[2], target, real[:, None] * aim)
+            add_rows(slopes[0], last, back)
+            add_rows(slopes[1], second, back)
+            add_rows(slopes[2], target, real[:, None] * aim)
             np.add.at(slopes[2], noise, false.T @ aim)
             np.add.at(slopes[3], target, real)
             np.add.at(slopes[3], noise, false.sum(axis=0))
@@ -182,7 +190,8 @@ def log_sums(last: np.ndarray, second: np.ndarray, target: np.ndarray, bias: np.
     second last classes, so memory grows with the number of classes only.
     """
     n, out = len(last), np.empty(len(contexts), np.float32)
-    scores = last @ target.T + bias
+    lasts, columns = np.unique(contexts % n, return_inverse=True)
+    scores = last[lasts] @ target.T + bias
     top = scores.max(axis=1)
     of_last = np.exp(scores - top[:, None])
     starts = np.searchsorted(contexts // n, np.arange(0, n + 64, 64))
@@ -191,8 +200,8 @@ def log_sums(last: np.ndarray, second: np.ndarray, target: np.ndarray, bias: np.
             continue
         scores = second[64 * block:64 * block + 64] @ target.T
         highest = scores.max(axis=1)
-        row, column = contexts[a:b] // n - 64 * block, contexts[a:b] % n
-        if b - a > n:
+        row, column = contexts[a:b] // n - 64 * block, columns[a:b]
+        if b - a > len(lasts):
             sums = (np.exp(scores - highest[:, None]) @ of_last.T)[row, column]
         else:
             of_second, sums = np.exp(scores - highest[:, None]), np.empty(b - a, np.float32)
@@ -202,7 +211,7 @@ def log_sums(last: np.ndarray, second: np.ndarray, target: np.ndarray, bias: np.
         # Where the two vectors point to different classes, the products are too small to be exact.
         weak = np.flatnonzero(sums <= SMALL)
         for some in np.array_split(weak, -(-len(weak) // 1024)) if len(weak) else ():
-            scores = (last[column[some]] + second[64 * block + row[some]]) @ target.T + bias
+            scores = (last[lasts[column[some]]] + second[64 * block + row[some]]) @ target.T + bias
             most = scores.max(axis=1)
             out[a + some] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
     return out
@@ -264,11 +273,15 @@ def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]
 def _numbers(words: list[list[bytes]], counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all tokens in a row: number of the word with a class of its own (-1: none), class, and context code."""
     lengths = [len(w) for w in words]
-    flat = np.fromiter((n for w in words for n in map(counts.words.get, w, repeat(-1))), np.int64, sum(lengths))
+    # Texts repeat their words, so each different word is looked up once.
+    coded = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
+    different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    flat = np.fromiter(map(counts.words.get, different, repeat(-1)), np.int64, len(different))
     flat[flat >= counts.classes - 1] = -1
     classes, rare = flat + 1, np.flatnonzero(flat < 0)
-    every = list(chain.from_iterable(words))
-    classes[rare] = counts.rare_class(map(every.__getitem__, rare.tolist()), len(rare))
+    classes[rare] = counts.rare_class(map(different.__getitem__, rare.tolist()), len(rare))
+    place = coded.indices.to_numpy()
+    flat, classes = flat[place], classes[place]
     starts = np.cumsum([0, *lengths[:-1]])
     # Before a text there are two end marks.
     end = counts.words.get(END, counts.classes)
@@ -438,12 +451,11 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
         counts, model = shared.value
         text, context = (np.concatenate([np.frombuffer(b, np.int32) for b in held[name].to_pylist()]) for name in packed[1:3])
         row = np.repeat(held["row"].to_numpy(), [len(b) // 4 for b in held["rows"].to_pylist()]) + text // 2
-        numbers: dict[bytes, int] = {}
-        words = b" ".join(held["words"].to_pylist()).split(b" ")
-        word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+        numbers = pc.split_pattern(pc.cast(held["words"].combine_chunks(), pa.large_string()), " ").flatten().dictionary_encode()
+        word = numbers.indices.to_numpy().astype(np.int64)
         learnt = text % 2 == 0
         used, context = np.unique(context, return_inverse=True)
-        n = np.bincount(word[learnt], minlength=len(numbers))[word]
+        n = np.bincount(word[learnt], minlength=len(numbers.dictionary))[word]
         rows, place = np.unique(row, return_inverse=True)
         each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(model, used, context, word, learnt, counts))]
         return pa.table([pa.array(rows), *(pa.nulls(len(rows), kind) for kind in kinds[1:4]), pa.array(each[0].astype(np.int64)),
