@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain, repeat
 from zlib import crc32
 
@@ -42,6 +43,8 @@ BATCH = 4096
 LEAST_STEPS = 200
 # Sums of products of exponentials below this are taken anew, term by term.
 SMALL = np.float32(1e-20)
+# Up to this many classes the denominators of all contexts are kept, at most 64 MB; beyond, those of a group of texts.
+KEPT_CLASSES = 4096
 CHUNK_TOKENS = 4_000_000
 # No word holds white space, so this one stands for something else.
 END = b"\n"
@@ -169,11 +172,19 @@ class LogBilinear:
         """Log of the softmax denominator of each context, in ascending order."""
         return log_sums(self.last, self.second, self.target, self.bias, contexts)
 
+    @cached_property
+    def all_normalisers(self) -> np.ndarray:
+        """The same for every context; a worker computes them once for all its texts."""
+        return self.normaliser(np.arange(len(self.bias) ** 2))
+
     def log10(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """log10 probability of each class in its context."""
         n, out = len(self.bias), np.empty(len(targets))
-        used, place = np.unique(contexts, return_inverse=True)
-        below = self.normaliser(used)
+        if n <= KEPT_CLASSES:
+            below, place = self.all_normalisers, contexts
+        else:
+            used, place = np.unique(contexts, return_inverse=True)
+            below = self.normaliser(used)
         for at in range(0, len(targets), 1 << 16):
             c, t = contexts[at:at + (1 << 16)], targets[at:at + (1 << 16)]
             aim = self.last[c % n] + self.second[c // n]
