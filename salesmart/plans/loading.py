@@ -61,20 +61,20 @@ def lenient_value(field: str) -> Column:
 
 
 def strict_violation(field: str) -> Column:
-    """Why a field's text would stop a strict load ('bad_integer', ..., 'too_long'), or NULL."""
+    """Why a field's text would stop a strict load ('bad_integer', ..., 'too_long'), or NULL.
+
+    A readable value is no violation, so only the others are looked at again.
+    """
     c = F.col(field)
-    if field in INT_FIELDS:
-        return (F.when(c.isNull(), None).when(~C.strict_int_ok(c), "bad_integer")
-                .when(C.strict_int(c).isNull(), "out_of_range"))
-    if field in DECIMAL_FIELDS:
-        return (F.when(c.isNull(), None).when(~C.strict_decimal_ok(c), "bad_decimal")
-                .when(C.strict_decimal(c, *DECIMAL_FIELDS[field]).isNull(), "out_of_range"))
+    if field in TEXT_FIELDS:
+        limit = text_limit(field)
+        return F.lit(None).cast("string") if limit is None else F.when(F.length(c) > limit, "too_long")
+    fine = F.when(c.isNull() | strict_value(field).isNotNull(), None)
     if field in DATE_FIELDS:
-        return F.when(c.isNull(), None).when(C.strict_date(c).isNull(), "bad_date")
-    limit = text_limit(field)
-    if limit is None:
-        return F.lit(None).cast("string")
-    return F.when(F.length(c) > limit, "too_long")
+        return fine.otherwise("bad_date")
+    if field in INT_FIELDS:
+        return fine.when(C.strict_int_ok(c), "out_of_range").otherwise("bad_integer")
+    return fine.when(C.strict_decimal_ok(c), "out_of_range").otherwise("bad_decimal")
 
 
 # Routing and validation --------------------------------------------------
@@ -82,15 +82,15 @@ def strict_violation(field: str) -> Column:
 def strict_violations(files: DataFrame, records: DataFrame, sources: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Every value of a routed file that a strict load would reject, with how many records carry it.
 
-    Each record is checked field by field in one projection; only the
-    violations are exploded, so clean records produce no extra rows.
+    Each record is checked field by field in one projection; only its
+    violations become rows.
     """
     chosen = files.where(route(F.col("file_name")).isin(*sources)).select("file_name", "header")
     recs = records.where(route(F.col("file_name")).isin(*sources))
-    checks = F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).alias("value"),
-                                strict_violation(f).alias("reason")) for f in FIELDS])
-    bad = F.filter(checks, lambda x: x.getField("reason").isNotNull())
-    values = (recs.select("file_name", F.explode(bad).alias("v"))
+    checks = F.array(*(F.when(strict_violation(f).isNotNull(), F.struct(
+        F.lit(f).alias("column_name"), F.col(f).alias("value"), strict_violation(f).alias("reason"))) for f in FIELDS))
+    # The inner explode would add a filter that checks every field a second time.
+    values = (recs.select("file_name", F.explode_outer(checks).alias("v")).where(F.col("v").isNotNull())
               .groupBy("file_name", F.col("v.column_name").alias("column_name"), F.col("v.value").alias("value"),
                        F.col("v.reason").alias("reason"))
               .agg(F.count(F.lit(1)).alias("records")))
