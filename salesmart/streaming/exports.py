@@ -67,9 +67,8 @@ def dedup_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
                   files_per_batch: int = 16) -> DataFrame:
     """Distinct records of the landed files, each with its number of copies.
 
-    Repeats are equal on the file name and all 50 fields (NULLs equal); a
-    file lands whole in one batch, so the copies of a record are counted in
-    the batch that brings its file.
+    Repeats are equal on the file name and all 50 fields (NULLs equal). Each
+    batch counts its own copies; reading adds up those of a file that landed again.
     """
     def build(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("is_record")).groupBy(*RAW_RECORD)
@@ -77,7 +76,7 @@ def dedup_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     run_available(read_landing(spark, landing, files_per_batch).writeStream
                   .foreachBatch(batch_writer(out, build)).option("checkpointLocation", checkpoint))
-    return read_batches(spark, out, DEDUP_SCHEMA).drop(BATCH_COLUMN)
+    return read_batches(spark, out, DEDUP_SCHEMA).groupBy(*RAW_RECORD).agg(F.sum("copies").alias("copies"))
 
 
 # A record is late when dated before the latest date of earlier files minus this many days.
