@@ -4,8 +4,9 @@ The model predicts a word's class from the two words before it: the sum of two
 context vectors is compared with every class's vector, and a softmax gives
 normalised probabilities. The most frequent words are a class each; the rarer
 ones are dealt to classes by a hash, about as many classes as each has words.
-Inside such a class a second softmax tells the words apart: each has a vector of
-its own, and some mass is held back for words never seen.
+Inside such a class the words form groups by frequency. One softmax gives the
+group and another the word: each has a vector of its own, and some mass is held
+back for words never seen.
 
 Everything is learnt from the whole training part of the corpus. Counts are
 summed by Spark. The vectors of the classes are trained in numpy with
@@ -19,7 +20,6 @@ whole vocabulary.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -104,9 +104,20 @@ class Counts:
 
 def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each value to its row; rows may repeat."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    total[rows[order[starts]]] += np.add.reduceat(values[order], starts)
+    # Short numbers are sorted by radix, which is several times faster.
+    order = np.argsort(rows.astype(np.uint16) if len(total) <= 1 << 16 else rows, kind="stable")
+    ordered = rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    total[ordered[starts]] += np.add.reduceat(values.take(order, 0), starts)
+
+
+def batches(sizes: np.ndarray, passes: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Contexts in random order, in groups that hold about ``BATCH`` examples together."""
+    for _ in range(passes):
+        order = rng.permutation(len(sizes))
+        ends = np.cumsum(sizes[order])
+        cuts = np.searchsorted(ends, np.arange(BATCH, ends[-1], BATCH), side="right")
+        yield from (some for some in np.split(order, cuts) if len(some))
 
 
 @dataclass
@@ -135,36 +146,53 @@ class LogBilinear:
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, weights: np.ndarray, shares: np.ndarray,
               seed: int, rate: float = 0.1) -> None:
-        """Noise-contrastive estimation with AdaGrad over weighted examples.
+        """Noise-contrastive estimation with AdaGrad over weighted examples, in ascending order of context.
 
         Few different examples are gone through several times, many just once.
 
         Each batch is told apart from ``NOISE`` words drawn from the unigram
         distribution, which all its examples share, so the scores are matrix products.
+        The examples of a context stay together: the noise is scored once for all of them.
         """
         rng, n = np.random.default_rng(seed), len(shares)
         expected = np.log(NOISE * shares).astype(np.float32)
-        step = [np.full_like(part, 1e-4) for part in (self.last, self.second, self.target, self.bias)]
-        passes = -(-LEAST_STEPS * BATCH // len(targets))
-        for rows in (part for _ in range(passes) for part in np.array_split(rng.permutation(len(targets)),
-                                                                             -(-len(targets) // BATCH))):
-            last, second, target = contexts[rows] % n, contexts[rows] // n, targets[rows]
-            share = (weights[rows] / weights[rows].sum()).astype(np.float32)
-            noise = rng.choice(n, NOISE, p=shares)
-            aim = self.last[last] + self.second[second]
-            real = (aim * self.target[target]).sum(axis=1) + self.bias[target] - expected[target]
-            false = aim @ self.target[noise].T + self.bias[noise] - expected[noise]
+        parts = (self.last, self.second, self.target, self.bias)
+        step = [np.full_like(part, 1e-4) for part in parts]
+        starts = np.flatnonzero(np.diff(contexts, prepend=-1))
+        sizes = np.diff(starts, append=len(contexts))
+        # The largest array of a batch is used again and changed in place.
+        room = np.empty((min(BATCH, len(starts)), NOISE), np.float32)
+        for some in batches(sizes, -(-LEAST_STEPS * BATCH // len(targets)), rng):
+            size = sizes[some]
+            first = np.cumsum(size) - size
+            rows = np.repeat(starts[some] - first, size) + np.arange(size.sum())
+            second, last = np.divmod(contexts[starts[some]], n)
+            target, share = targets[rows], weights[rows]
+            share = (share / share.sum()).astype(np.float32)
+            noise, offset = rng.choice(n, NOISE, p=shares), self.bias - expected
+            against, towards = self.target[noise], self.target.take(target, 0)
+            aim = self.last.take(last, 0)
+            aim += self.second.take(second, 0)
+            each = np.repeat(aim, size, axis=0)
+            real = np.einsum("ij,ij->i", each, towards) + offset[target]
             real = -share / (1 + np.exp(np.clip(real, -30, 30)))
-            false = share[:, None] / (1 + np.exp(-np.clip(false, -30, 30)))
-            slopes = [np.zeros_like(part) for part in (self.last, self.second, self.target, self.bias)]
-            back = real[:, None] * self.target[target] + false @ self.target[noise]
+            false = np.matmul(aim, -against.T, out=room[:len(some)])
+            false -= offset[noise]
+            np.exp(np.minimum(false, 30, out=false), out=false)
+            false += 1
+            np.divide(np.add.reduceat(share, first)[:, None], false, out=false)
+            slopes = [np.zeros_like(part) for part in parts]
+            towards *= real[:, None]
+            back = np.add.reduceat(towards, first)
+            back += false @ against
             add_rows(slopes[0], last, back)
             add_rows(slopes[1], second, back)
-            add_rows(slopes[2], target, real[:, None] * aim)
+            each *= real[:, None]
+            add_rows(slopes[2], target, each)
             np.add.at(slopes[2], noise, false.T @ aim)
-            np.add.at(slopes[3], target, real)
+            slopes[3] += np.bincount(target, real, n)
             np.add.at(slopes[3], noise, false.sum(axis=0))
-            for part, slope, sum_of_squares in zip((self.last, self.second, self.target, self.bias), slopes, step, strict=True):
+            for part, slope, sum_of_squares in zip(parts, slopes, step, strict=True):
                 sum_of_squares += slope ** 2
                 part -= rate * slope / np.sqrt(sum_of_squares)
 
@@ -228,43 +256,70 @@ def log_sums(last: np.ndarray, second: np.ndarray, target: np.ndarray, bias: np.
     return out
 
 
-def word_scores(model: LogBilinear, contexts: np.ndarray, context: np.ndarray, word: np.ndarray, learnt: np.ndarray,
-                counts: Counts) -> np.ndarray:
+def discriminant(aims: np.ndarray, label: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vector and bias of each label, from the context vectors in which it occurs and its log probability in any context.
+
+    These are those of a linear discriminant: how far a label's contexts lie from all
+    contexts. Labels seen less often are drawn closer to the centre, by as much as the
+    contexts of different labels differ beyond chance; one never seen stays there.
+    """
+    n, width = np.bincount(label, minlength=len(prior)), aims.shape[1]
+    labels = np.count_nonzero(n)
+    if labels < 2:
+        return np.zeros((len(prior), width), np.float32), prior.astype(np.float32)
+    at = aims - (centre := aims.mean(axis=0, dtype=np.float64))
+    means = np.stack([np.bincount(label, column, len(prior)) for column in at.T], axis=1) / np.maximum(n, 1)[:, None]
+    total = at.T @ at / len(at) + 1e-6 * np.eye(width)
+    between = (n * np.einsum("ij,ij->i", means @ np.linalg.inv(total), means)).sum() / width
+    trust = n * max(0.0, (between - labels + 1) / len(at))
+    inner = total - (means.T * n) @ means / len(at)
+    means *= (trust / (1 + trust))[:, None]
+    vectors = means @ np.linalg.inv(0.95 * inner + 0.05 * total)
+    return vectors.astype(np.float32), (prior - vectors @ centre - (vectors * means).sum(axis=1) / 2).astype(np.float32)
+
+
+def log_softmax(aims: np.ndarray, vectors: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log probability of the chosen label in each row's context."""
+    out = np.empty(len(aims))
+    for at in range(0, len(aims), 1 << 14):
+        scores = aims[at:at + (1 << 14)] @ vectors.T
+        scores += bias
+        scores -= scores.max(axis=1, keepdims=True)
+        own = scores[np.arange(len(scores)), chosen[at:at + (1 << 14)]]
+        out[at:at + (1 << 14)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
+
+
+def word_scores(model: LogBilinear, contexts: np.ndarray, word: np.ndarray, learnt: np.ndarray, counts: Counts) -> np.ndarray:
     """log10 probability of each occurrence of a word, given its class and context.
 
-    ``context`` gives its place among the different ``contexts``, in ascending order. A word's own vector is that of a linear
-    discriminant: how far the contexts in which it was learnt lie from those of the
-    whole class. Words seen less often are drawn closer to the class, by as much as
-    the contexts of different words differ beyond chance.
+    The words, from the most frequent to those never seen, are cut into groups, about as
+    many as each has words. One softmax gives the group and another the word within it,
+    so an occurrence is not compared with every word of its class.
     """
     n_classes = len(model.bias)
-    aims = model.last[contexts % n_classes] + model.second[contexts // n_classes]
+    aims = model.last.take(contexts % n_classes, 0)
+    aims += model.second.take(contexts // n_classes, 0)
     times = np.bincount(word[learnt], minlength=word.max() + 1)
-    seen = np.flatnonzero(times)
-    place = np.full(len(times), len(seen))
-    place[seen] = np.arange(len(seen))
-    word, n, width = place[word], times[seen], aims.shape[1]
+    order = np.argsort(-times, kind="stable")
+    seen = np.count_nonzero(times)
+    place = np.empty(len(times), np.int64)
     # The last place stands for all words never seen.
-    bias = counts.within_rare(np.append(n, 0)) * np.log(10)
-    bias[-1] -= np.log(counts.rare_classes)
-    vectors = np.zeros((len(bias), width))
-    if len(seen) > 1:
-        known, at = word[learnt], aims[context[learnt]].astype(np.float64)
-        at -= (centre := at.mean(axis=0))
-        means = np.stack([np.bincount(known, column) for column in at.T], axis=1) / n[:, None]
-        total = at.T @ at / len(at) + 1e-6 * np.eye(width)
-        between = (n * np.einsum("ij,ij->i", means @ np.linalg.inv(total), means)).sum() / width
-        trust = n * max(0.0, (between - len(seen) + 1) / len(at))
-        means *= (trust / (1 + trust))[:, None]
-        at -= means[known]
-        vectors[:-1] = means @ np.linalg.inv(0.95 * at.T @ at / len(at) + 0.05 * total)
-        bias[:-1] -= vectors[:-1] @ centre + (vectors[:-1] * means).sum(axis=1) / 2
-    vectors, bias = vectors.astype(np.float32), bias.astype(np.float32)
-    if vectors.any():
-        below = log_sums(model.last, model.second, vectors, bias, contexts)
-    else:
-        below = np.full(len(aims), np.log(np.exp(bias.astype(np.float64)).sum()))
-    return (np.einsum("ij,ij->i", aims[context], vectors[word]) + bias[word] - below[context]) / np.log(10)
+    place[order] = np.minimum(np.arange(len(times)), seen)
+    word = place[word]
+    prior = counts.within_rare(np.append(times[order[:seen]], 0)) * np.log(10)
+    prior[-1] -= np.log(counts.rare_classes)
+
+    size = round(len(prior) ** 0.5)
+    starts = np.arange(0, len(prior), size)
+    known = aims[learnt]
+    out = log_softmax(aims, *discriminant(known, word[learnt] // size, np.logaddexp.reduceat(prior, starts)), word // size)
+    vectors, bias = discriminant(known, word[learnt], prior)
+    rows = np.argsort(word // size, kind="stable")
+    for start, some in zip(starts, np.split(rows, np.searchsorted(word[rows] // size, np.arange(1, len(starts)))), strict=True):
+        if len(some):
+            out[some] += log_softmax(aims[some], vectors[start:start + size], bias[start:start + size], word[some] - start)
+    return out / np.log(10)
 
 
 def chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]]]:
@@ -308,21 +363,23 @@ def _numbers(words: list[list[bytes]], counts: Counts) -> tuple[np.ndarray, np.n
 def count_words(training: DataFrame) -> DataFrame:
     """Occurrences (word, n) of every word and of the end mark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        found, rows = [], 0
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                             ["word", "n"])
+        def summed() -> list[pa.RecordBatch]:
+            total = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("n", "sum")])
             found.clear()
-            return out
+            return total.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
 
         for batch in batches:
             for _, words in chunks(batch):
-                for text in words:
-                    found.update(text)
-                if len(found) > 500_000:
-                    yield flush()
-        yield flush()
+                part = pa.array(chain.from_iterable(words), pa.binary()).value_counts()
+                found.append(pa.table([part.field("values"), part.field("counts")], ["word", "n"]))
+                rows += len(part)
+                if rows > 1_000_000:
+                    yield from summed()
+                    rows = 0
+        if found:
+            yield from summed()
 
     return training.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -463,12 +520,14 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT, classes: int = CL
         text, context = (np.concatenate([np.frombuffer(b, np.int32) for b in held[name].to_pylist()]) for name in packed[1:3])
         row = np.repeat(held["row"].to_numpy(), [len(b) // 4 for b in held["rows"].to_pylist()]) + text // 2
         numbers = pc.split_pattern(pc.cast(held["words"].combine_chunks(), pa.large_string()), " ").flatten().dictionary_encode()
-        word = numbers.indices.to_numpy().astype(np.int64)
-        learnt = text % 2 == 0
-        used, context = np.unique(context, return_inverse=True)
+        # Numbered in alphabetical order, so that words seen equally often are grouped alike in every run.
+        ordered = pc.sort_indices(numbers.dictionary).to_numpy()
+        number = np.empty(len(ordered), np.int64)
+        number[ordered] = np.arange(len(ordered))
+        word, learnt = number[numbers.indices.to_numpy()], text % 2 == 0
         n = np.bincount(word[learnt], minlength=len(numbers.dictionary))[word]
         rows, place = np.unique(row, return_inverse=True)
-        each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(model, used, context, word, learnt, counts))]
+        each = [np.bincount(place, value) for value in (n > 0, counts.base(n), word_scores(model, context, word, learnt, counts))]
         return pa.table([pa.array(rows), *(pa.nulls(len(rows), kind) for kind in kinds[1:4]), pa.array(each[0].astype(np.int64)),
                          pa.array(each[1]), pa.array(each[2])], names)
 

@@ -121,7 +121,7 @@ def test_word_probabilities_in_a_class_sum_to_one():
     # Each word mostly follows its own context; every word is then asked for in context 4.
     context = np.where(rng.random(2001) < 0.8, word % 20, rng.integers(0, 20, 2001))
     asked = [np.concatenate(pair) for pair in ((context, np.full(21, 4)), (word, np.arange(21)), (learnt, np.zeros(21, bool)))]
-    found = 10 ** lm.word_scores(model, np.arange(20), *asked, counts)[-21:]
+    found = 10 ** lm.word_scores(model, *asked, counts)[-21:]
     assert found.sum() == pytest.approx(1, rel=1e-4)
     assert found.argmax() == 4
 
