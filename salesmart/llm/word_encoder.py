@@ -33,7 +33,7 @@ class WordEncoder:
     back from there.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000, longest: int = 48, block: int = 1 << 22):
+    def __init__(self, path: str, remember: int = 400_000, longest: int = 48, block: int = 1 << 22):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
