@@ -69,3 +69,14 @@ def test_recall_beside_many_copies(spark):
     found, expected = collect(nearest_neighbours(df, F.col("vec_id") % 60 == 0)), by_all_pairs(vectors, lambda i: i % 60 == 0, 20)
     hits = sum(len(dict(found[q]).keys() & dict(near).keys()) for q, near in expected.items())
     assert hits >= 0.9 * 20 * len(expected)
+
+
+@pytest.mark.parametrize("one_side", [False, True])
+def test_long_vectors_are_found_however_far_they_lie(spark, one_side):
+    """The largest products are those of long vectors, which lie far from a short query."""
+    rng = np.random.default_rng(8)
+    drawn = rng.normal(size=(3000, 32)) * np.exp(rng.normal(size=(3000, 1)))
+    vectors = [(i, v.tolist()) for i, v in enumerate(np.abs(drawn) if one_side else drawn)]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found, expected = collect(nearest_neighbours(df, F.col("vec_id") % 50 == 0)), by_all_pairs(vectors, lambda i: i % 50 == 0, 20)
+    assert {q: [i for i, _ in near] for q, near in found.items()} == {q: [i for i, _ in near] for q, near in expected.items()}
