@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,18 +96,20 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("latest_date", T.DateType()),
 
 
 def daily_store_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                        files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Orders and revenue per store and day from source-2 files, dropping records that arrive too late.
 
     A record is late when its date is more than 30 days before the latest
-    date of all earlier arrivals. Spark's own watermark drops late rows with
-    the previous batch's watermark (one batch behind this rule), so the rule
-    is applied in each micro-batch: every batch records the latest date it
-    saw, the next batch reads the maximum of those records as its cutoff, and
-    each batch writes its per-(store, day) deltas under its batch id. A
-    replayed batch rewrites the same deltas, and the result is their sum.
-    Keys dated before the cutoff can no longer change. Returns the result and
-    the per-batch progress (latest date, records, late records).
+    date of all earlier arrivals: those of earlier batches, and those of its own
+    batch whose files were modified before. Spark's own watermark drops late rows
+    with the previous batch's watermark, so the rule is applied in each
+    micro-batch: every batch records the latest date it saw, and the next ones
+    start from the maximum of those records. A batch takes all landed files unless
+    ``files_per_batch`` limits it; with a limit, files must have landed in the
+    order of their modification times. Each batch writes its per-(store, day)
+    deltas under its batch id. A replayed batch rewrites the same deltas, and the
+    result is their sum. Returns the result and the per-batch progress (latest
+    date, records, late records).
     """
     base = out.rstrip("/")
     cents = F.round(clean_float(F.col("sale_total_price")) * 100)
@@ -115,16 +117,20 @@ def daily_store_revenue(spark: SparkSession, landing: str, out: str, checkpoint:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.where(F.col("is_record") & (route(F.col("file_name")) == 2))
-                .select(clean_string(F.col("store_name")).alias("store_name"),
+                .select("modified_at", clean_string(F.col("store_name")).alias("store_name"),
                         clean_string(F.col("store_city")).alias("store_city"),
                         clean_string(F.col("store_country")).alias("store_country"),
                         clean_date(F.col("sale_date")).alias("sale_date"),
                         money.try_cast("decimal(20,0)").alias("_cents"))
                 .where(F.col("sale_date").isNotNull())).persist()
-        earlier = read_batches(spark, f"{base}/progress", PROGRESS_SCHEMA)
-        latest = earlier.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest_date")).first()[0]
-        late = (F.col("sale_date") < F.date_sub(F.lit(latest), LATE_AFTER_DAYS)) if latest else F.lit(False)
-        marked = rows.withColumn("_late", late)
+        progress = read_batches(spark, f"{base}/progress", PROGRESS_SCHEMA)
+        latest = progress.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest_date")).first()[0]
+        # One row per arrival, so a single task can run over them in order.
+        earlier = Window.orderBy("modified_at").rowsBetween(Window.unboundedPreceding, -1)
+        arrivals = rows.groupBy("modified_at").agg(F.max("sale_date").alias("_newest")).select(
+            "modified_at", F.greatest(F.max("_newest").over(earlier), F.lit(latest).cast("date")).alias("_latest"))
+        late = F.col("sale_date") < F.date_sub("_latest", LATE_AFTER_DAYS)
+        marked = rows.join(F.broadcast(arrivals), "modified_at").withColumn("_late", F.coalesce(late, F.lit(False)))
         (marked.where(~F.col("_late")).groupBy(*STORE_DAY_KEYS)
          .agg(F.count(F.lit(1)).alias("orders"), F.sum("_cents").alias("_cents"))
          .write.mode("overwrite").parquet(f"{base}/deltas/{BATCH_COLUMN}={batch_id}"))
