@@ -64,11 +64,12 @@ DEDUP_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_RECOR
 
 
 def dedup_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                  files_per_batch: int = 16) -> DataFrame:
+                  files_per_batch: int = 256) -> DataFrame:
     """Distinct records of the landed files, each with its number of copies.
 
     Repeats are equal on the file name and all 50 fields (NULLs equal). Each
-    batch counts its own copies; reading adds up those of a file that landed again.
+    batch counts its own copies; reading adds up those of a file that landed again,
+    and only such files are shuffled once more.
     """
     def build(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("is_record")).groupBy(*RAW_RECORD)
@@ -76,7 +77,11 @@ def dedup_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     run_available(read_landing(spark, landing, files_per_batch).writeStream
                   .foreachBatch(batch_writer(out, build)).option("checkpointLocation", checkpoint))
-    return read_batches(spark, out, DEDUP_SCHEMA).groupBy(*RAW_RECORD).agg(F.sum("copies").alias("copies"))
+    counted = read_batches(spark, out, DEDUP_SCHEMA)
+    again = F.broadcast(counted.groupBy("file_name").agg(F.min(BATCH_COLUMN).alias("_first"), F.max(BATCH_COLUMN).alias("_last"))
+                        .where(F.col("_first") < F.col("_last")).select("file_name"))
+    added = counted.join(again, "file_name", "left_semi").groupBy(*RAW_RECORD).agg(F.sum("copies").alias("copies"))
+    return counted.join(again, "file_name", "left_anti").select(*added.columns).unionAll(added)
 
 
 # A record is late when dated before the latest date of earlier files minus this many days.
