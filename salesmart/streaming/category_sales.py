@@ -27,11 +27,10 @@ def load_new_files(spark: SparkSession, folder: str, out: str, checkpoint: str,
         if not names:
             return
         records, files = read_exports(spark, folder, with_files=True, only=names)
-        rows, bad = typed_batch(landing_rows(files, records))
+        rows = typed_batch(landing_rows(files, records), f"{out}/quarantine/{BATCH_COLUMN}={batch_id}")
         totals = rows.groupBy("product_category", "source", "sale_customer_id").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("sale_quantity").alias("quantity"),
             F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"))
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{BATCH_COLUMN}={batch_id}")
         totals.write.mode("overwrite").parquet(f"{out}/totals/{BATCH_COLUMN}={batch_id}")
 
     found = (spark.readStream.format("binaryFile").schema(_FOUND)

@@ -18,26 +18,28 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                                   T.StructField("modified_at", T.TimestampType())])
 
 
-def typed_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of one batch's routed files, and the source-1 files quarantined whole.
+def typed_batch(batch: DataFrame, quarantine: str) -> DataFrame:
+    """Typed rows of one batch's routed files, without the source-1 files quarantined whole.
 
     A source-1 file is quarantined when its header lacks a field or any of its
     values breaks the strict rules; all of a file's records are in one batch,
-    so the check sees the whole file.
+    so the check sees the whole file. The list of these files replaces the folder
+    ``quarantine`` first, so that the rules are checked once.
     """
     routed = batch.withColumn("source", route(F.col("file_name"))).where(F.col("source").isNotNull())
     s1 = routed.where(F.col("source") == 1)
-    bad = (s1.where((F.col("is_record") & breaks_strict_rules()) | lacks_fields())
-           .select("file_name", "modified_at").distinct())
-    good1 = s1.join(bad.select("file_name"), "file_name", "left_anti").where(F.col("is_record"))
+    (s1.where((F.col("is_record") & breaks_strict_rules()) | lacks_fields())
+     .select("file_name", "modified_at").distinct().write.mode("overwrite").parquet(quarantine))
+    bad = batch.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select("file_name")
+    good1 = s1.join(F.broadcast(bad), "file_name", "left_anti").where(F.col("is_record"))
     rows1 = good1.select("file_name", "source", *[strict_value(f).alias(f) for f in FIELDS])
     rows2 = (routed.where((F.col("source") == 2) & F.col("is_record"))
              .select("file_name", "source", *[lenient_value(f).alias(f) for f in FIELDS]))
-    return rows1.unionByName(rows2), bad
+    return rows1.unionByName(rows2)
 
 
 def ingest_exports(spark: SparkSession, landing: str, out: str, quarantine: str, checkpoint: str,
-                   files_per_batch: int = 16) -> tuple[DataFrame, DataFrame]:
+                   files_per_batch: int = 256) -> tuple[DataFrame, DataFrame]:
     """Load every landed export file into staging rows exactly once; bad source-1 files are quarantined.
 
     Files are judged one by one, so a batch may bring several landed files.
@@ -45,11 +47,8 @@ def ingest_exports(spark: SparkSession, landing: str, out: str, quarantine: str,
     columns) and the quarantine list.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows, bad = typed_batch(batch)
+        rows = typed_batch(batch, f"{quarantine.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
 
     run_available(read_landing(spark, landing, files_per_batch).writeStream
                   .foreachBatch(write).option("checkpointLocation", checkpoint))
