@@ -1,7 +1,9 @@
 """Parsing of exported text fields, leniently (defaults) or strictly (violations).
 
 Every function maps a string Column to a typed Column with built-in
-expressions, so parsing stays inside whole-stage code generation.
+expressions, so parsing stays inside whole-stage code generation. Values in the
+usual spelling are told by a cheap test; the others take the full rules, which
+read the usual spelling alike.
 """
 
 from __future__ import annotations
@@ -36,7 +38,14 @@ def is_blank(c: Column) -> Column:
 
 def clean_string(c: Column) -> Column:
     """Blank text becomes ''; any other text is kept exactly, untrimmed."""
-    return F.when(is_blank(c), F.lit("")).otherwise(c)
+    visible_start = (c >= "!") & (c < "\x7f")
+    return F.when(visible_start, c).when(is_blank(c), F.lit("")).otherwise(c)
+
+
+def _usual(c: Column, kind: str, otherwise: Column) -> Column:
+    """The number that ``c`` spells if Spark writes it in the same way, else ``otherwise``."""
+    number = c.try_cast(kind)
+    return F.when(number.cast("string") == c, number).otherwise(otherwise)
 
 
 _PADDED_FLOAT = rf"(?U)^{_WS_CLASS}*[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?{_WS_CLASS}*$"
@@ -67,13 +76,15 @@ def clean_int(c: Column) -> Column:
     NaN, infinities and out-of-range values fail the casts, so the parse is
     written once.
     """
-    return F.coalesce(lenient_float(c).try_cast("long").try_cast("int"), F.lit(0))
+    return _usual(c, "int", F.coalesce(lenient_float(c).try_cast("long").try_cast("int"), F.lit(0)))
 
 
 def clean_decimal(c: Column, precision: int, scale: int) -> Column:
     """Lenient decimal: the float rounded half away from zero to the scale; 0 when unrepresentable."""
-    return F.coalesce(lenient_float(c).try_cast(f"decimal({precision},{scale})"),
-                      F.lit(0).cast(f"decimal({precision},{scale})"))
+    kind = f"decimal({precision},{scale})"
+    parsed = F.coalesce(lenient_float(c).try_cast(kind), F.lit(0).cast(kind))
+    # A double holds any decimal of 15 digits.
+    return _usual(c, kind, parsed) if precision <= 15 else parsed
 
 
 def _ymd_date(y: Column, m: Column, d: Column) -> Column:
@@ -82,6 +93,14 @@ def _ymd_date(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+_USUAL_DATE = r"(?s)^(?:([0-9]{1,2})/([0-9]{1,2})/([1-9][0-9]{3})|.*)\z"
+
+
+def _usual_date(c: Column) -> Column:
+    """The date of a text M/d/yyyy, else NULL; other texts leave only the dashes."""
+    return F.regexp_replace(c, _USUAL_DATE, "$3-$1-$2").try_cast("date")
+
+
 # \z is the very end of the text; $ would also match before a final line break.
 _MDY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
@@ -104,7 +123,7 @@ def clean_date(c: Column) -> Column:
     yy = _group(c, _MDY2, 3).cast("int")
     year2 = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000).cast("string")
     mdy2 = F.when(c.rlike(_MDY2), _ymd_date(year2, _group(c, _MDY2, 1), _group(c, _MDY2, 2)))
-    return F.coalesce(mdy4, ymd, dmy4, mdy2)
+    return F.coalesce(_usual_date(c), mdy4, ymd, dmy4, mdy2)
 
 
 # Strict parsing: what the strictly typed store accepts. Surrounding spaces are allowed.
@@ -124,7 +143,7 @@ def strict_int_ok(c: Column) -> Column:
 
 def strict_int(c: Column) -> Column:
     """The 32-bit integer of a valid literal; NULL when unreadable or out of range."""
-    return F.when(strict_int_ok(c), _trim_spaces(c).try_cast("decimal(38,0)").try_cast("int"))
+    return _usual(c, "int", F.when(strict_int_ok(c), _trim_spaces(c).try_cast("decimal(38,0)").try_cast("int")))
 
 
 def strict_decimal_ok(c: Column) -> Column:
@@ -136,7 +155,8 @@ def strict_decimal(c: Column, precision: int, scale: int) -> Column:
     """The decimal of a valid literal rounded half away from zero; NULL when out of range."""
     t = _trim_spaces(c)
     exact = F.when(t.rlike(_STRICT_DEC), t.try_cast("decimal(38,18)"))
-    return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
+    kind = f"decimal({precision},{scale})"
+    return _usual(c, kind, F.round(exact, scale).try_cast(kind))
 
 
 def strict_date(c: Column) -> Column:
@@ -145,7 +165,7 @@ def strict_date(c: Column) -> Column:
     mdy = F.when(t.rlike(_STRICT_MDY), _ymd_date(_group(t, _STRICT_MDY, 3), _group(t, _STRICT_MDY, 1),
                                                  _group(t, _STRICT_MDY, 2)))
     ymd = F.when(t.rlike(_YMD), _ymd_date(_group(t, _YMD, 1), _group(t, _YMD, 2), _group(t, _YMD, 3)))
-    return F.coalesce(mdy, ymd)
+    return F.coalesce(_usual_date(c), mdy, ymd)
 
 
 def decode_utf8(c: Column) -> Column:
