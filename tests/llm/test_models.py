@@ -15,6 +15,7 @@ from salesmart.llm.quality import score_quality
 from salesmart.llm.text import fold
 from salesmart.llm.toxicity import drop_toxic, harm_labels, score_toxicity
 from tests.llm.conftest import SCHEMA, WORDS, prose
+from tests.llm.test_memory import peak_bytes
 
 # Words made up for the test in place of insults.
 BAD = ["zorg", "blarf", "snurk"]
@@ -139,3 +140,11 @@ def test_model_learns_word_order(spark, classes, most):
     found = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), classes=classes).where("held_out")
     score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
     assert score > most * base
+
+
+def test_denominators_of_all_contexts_need_little_more_room_than_themselves():
+    n = 1500
+    model = lm.LogBilinear.start(np.full(n, 1 / n))
+    assert peak_bytes(lambda: model.all_normalisers) < 8 * 4 * n * n
+    some = np.array([0, 7, 512 * n - 1, 512 * n, n * n - 1])
+    np.testing.assert_allclose(model.all_normalisers[some], model.normaliser(some), rtol=1e-5, atol=1e-5)
