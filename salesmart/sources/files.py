@@ -29,7 +29,7 @@ SOURCE2_MARKERS = [" (5).csv", " (6).csv", " (7).csv", " (8).csv", " (9).csv"]
 
 def base_name(path: Column) -> Column:
     """The text after the last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def route(path: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.plans import loading
 from salesmart.schema import DATE_FIELDS, DECIMAL_FIELDS, FIELDS, INT_FIELDS, text_limit
+from salesmart.sources.files import route
 from salesmart.sources.staging import read_table
 from tests import rules
 
@@ -138,3 +140,10 @@ def test_lateness_is_the_same_in_every_time_zone(spark, sf001):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found[0] == found[1] == found[2]
+
+
+def test_routing_time_grows_with_the_length_of_a_path(spark):
+    paths = spark.range(1).select(F.concat(F.repeat(F.lit("a"), 200_000), F.lit("/MOCK_DATA (2).csv")).alias("path"))
+    start = time.perf_counter()
+    assert paths.select(route("path")).first()[0] == 1
+    assert time.perf_counter() - start < 20
