@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import reports, star
+from salesmart.plans import reports, star, upkeep
 from salesmart.plans.loading import StrictLoadError, StrictLoadWarning, load_source1_strict, load_source2_lenient
 from salesmart.schema import STAGING_SCHEMA
+from salesmart.session import saved
 from salesmart.sources.files import read_exports, route_files
 from salesmart.sources.jdbc import jdbc_replace
 from salesmart.sources.tables import Warehouse
@@ -61,12 +62,24 @@ def build_star_over_jdbc(sources: dict[int, DataFrame], url: str) -> DataFrame:
     return jdbc_replace(star.fact_sales(sources, stores), url, "fact_sales")
 
 
+def _report_inputs(wh: Warehouse) -> dict[str, DataFrame]:
+    """The saved star summed up once for all reports, by the keys and attributes that they use."""
+    fact = reports.summed_sales(wh.read("fact_sales")).withColumn("date_id", F.trunc("date_id", "month"))
+    measures = [F.sum(name).alias(name) for name in ("sales", "quantity", "revenue", "priced")]
+    keys = {"product_sales": ["product_id", "product_source"], "customer_sales": ["customer_id", "customer_source"],
+            "month_sales": ["date_id", "store_id"]}
+    inputs = {table: fact.groupBy(*by).agg(*measures) for table, by in keys.items()}
+    for table, dim in (("product_rows", "dim_products"), ("customer_rows", "dim_customers")):
+        inputs[table] = wh.read(dim).groupBy(*upkeep.ROW_SUMS[table]).agg(F.count(F.lit(1)).alias("rows"))
+    return {table: saved(rows, "report-inputs") for table, rows in inputs.items()}
+
+
 def build_reports(wh: Warehouse) -> DataFrame:
     """Write the eighteen reports from the saved star schema."""
-    saved = {"fact": wh.read("fact_sales"), "products": wh.read("dim_products"),
-             "customers": wh.read("dim_customers"), "stores": wh.read("dim_stores")}
+    inputs = _report_inputs(wh) | {"stores": wh.read("dim_stores")}
     for name in reports.REPORTS:
-        reports.save_report(name, saved.__getitem__, wh)
+        tables = {"fact": upkeep.facts_of(name), "products": "product_rows", "customers": "customer_rows", "stores": "stores"}
+        reports.save_report(name, lambda table, tables=tables: inputs[tables[table]], wh)
     return _counts(wh, list(reports.REPORTS))
 
 

@@ -37,6 +37,11 @@ _FACTS = {name: "customer_sales" for name in ("rpt_top_10_customers", "rpt_custo
     name: "month_sales" for name in ("rpt_sales_trends", "rpt_top_5_stores", "rpt_sales_by_location", "rpt_store_avg_check")}
 
 
+def facts_of(report: str) -> str:
+    """The table of sums that serves as the facts of a report."""
+    return _FACTS.get(report, "product_sales")
+
+
 def _measures(table: str) -> dict[str, str]:
     return _MEASURES if table in SALES_SUMS else {"rows": "long"}
 
@@ -91,7 +96,7 @@ def rebuild_reports(wh: Warehouse, deliveries: DataFrame) -> None:
 
     def needed(report: str, name: str) -> DataFrame:
         if name == "fact":
-            return facts(_FACTS.get(report, "product_sales"))
+            return facts(facts_of(report))
         return stores if name == "stores" else current(wh, {"products": "product_rows", "customers": "customer_rows"}[name], deliveries)
 
     for name in reports.REPORTS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schema import FIELDS
-from salesmart.session import work_dir
+from salesmart.session import saved
 
 # Routing rules. A file takes part only if its base name starts with this prefix
 # and ends with this suffix (case matters).
@@ -92,12 +92,6 @@ def _scan(spark: SparkSession, path: str | list[str], width: int, skip_header: b
             .csv(path))
 
 
-def _save(df: DataFrame, purpose: str) -> DataFrame:
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per CSV file: its URI, its header's field names and its modification time.
 
@@ -151,7 +145,7 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False,
     root = _plain_path(path).rstrip("/") + "/"
     name = F.regexp_replace(_decoded_path(F.col("_path")), "^" + _quote_regex(root), "")
     places = F.array(*(F.array_position("header", f).cast("int") - 1 for f in FIELDS))
-    files = _save(read_headers(spark, found).select("*", name.alias("file_name"), places.alias("_places")), "export-headers")
+    files = saved(read_headers(spark, found).select("*", name.alias("file_name"), places.alias("_places")), "export-headers")
     _warn_of_faults(files)
 
     width = files.agg(F.max(F.size("header"))).first()[0] or 1
@@ -162,7 +156,7 @@ def read_exports(spark: SparkSession, path: str, with_files: bool = False,
                .select(F.col("_metadata.file_path").alias("_path"), cells.alias("_cells"))
                .join(files.select("_path", "file_name", "_places"), "_path")
                .select("file_name", *(F.get("_cells", F.get("_places", F.lit(i))).alias(f) for i, f in enumerate(FIELDS))))
-    records = _save(records, "export-records")
+    records = saved(records, "export-records")
     return (records, files.select("file_name", "header", "modified_at")) if with_files else records
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import refresh, star
+from salesmart.plans import refresh, reports, star
 from salesmart.plans.loading import StrictLoadError
 from salesmart.session import work_dir
 from salesmart.sources.jdbc import staging_column_types
@@ -49,6 +49,23 @@ def test_reports_from_saved_star(spark, sf001, warehouse):
     assert _bag(wh.read("rpt_avg_order_size")) == _bag(jobs.rpt_avg_order_size(spark, sf001))
 
 
+def test_reports_start_from_sums_and_equal_those_over_all_rows(warehouse, monkeypatch):
+    wh, counts = warehouse
+    save, facts = reports.save_report, {}
+
+    def spy(name, star_table, wh):
+        facts[name] = star_table("fact").count()
+        return save(name, star_table, wh)
+
+    monkeypatch.setattr(reports, "save_report", spy)
+    refresh.build_reports(wh)
+    assert len(facts) == 18 and max(facts.values()) < counts["fact_sales"]
+    summed = {name: _bag(wh.read(name)) for name in reports.REPORTS}
+    tables = {"fact": "fact_sales", "products": "dim_products", "customers": "dim_customers", "stores": "dim_stores"}
+    for name in reports.REPORTS:
+        assert _bag(save(name, lambda table: wh.read(tables[table]), wh)) == summed[name], name
+
+
 def test_fact_export_reads_back_exactly(warehouse):
     wh, _ = warehouse
     for _ in range(2):
