@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from salesmart.llm.language_model import score_documents
 from salesmart.llm.text import saved, text_bytes
 
 
@@ -35,3 +36,14 @@ def test_python_gets_texts_in_small_batches(spark):
     found = [row.size for row in saved(docs.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
     assert sum(found) > 30_000_000 and max(found) < 10_000_000
     assert spark.conf.get(setting) == before
+
+
+def runs_python(df) -> bool:
+    """Whether a frame still has to hand rows to Python, in batches as large as its reader's settings allow."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "InArrow" in plan or "ArrowEvalPython" in plan
+
+
+def test_scores_of_whole_texts_are_saved(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(20)], "doc_id long, text string")
+    assert not runs_python(score_documents(docs))
