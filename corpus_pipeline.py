@@ -3,7 +3,9 @@
 Toxic documents go first, then near-duplicates and documents that hold
 credentials. The sources left are mixed to their target weights, and the result
 is packed into sequences. Each stage is written as Parquet before the next one
-reads it, so a stage that fails can start again from there.
+reads it, so a stage that fails can start again from there. Filters that read
+whole texts in Python save what they keep, since that hands them the texts in
+small batches.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ from salesmart.llm.mixing import mix_sources, repeat_by_copies
 from salesmart.llm.packing import packed_sequences
 from salesmart.llm.secret_scan import secret_spans
 from salesmart.llm.simhash import keep_one_per_group
-from salesmart.llm.text import read_table, word_count
+from salesmart.llm.text import read_table, saved, word_count
 from salesmart.llm.toxicity import drop_toxic, harm_labels
 from salesmart.session import work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain rejects; NULL texts count as empty and repeated rows are judged alike."""
-    return drop_toxic(docs, harm_labels(read_table(spark, data_dir, "labels")))
+    return saved(drop_toxic(docs, harm_labels(read_table(spark, data_dir, "labels"))), "without-toxic")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a credential; NULL and empty texts hold none."""
-    return docs.where(F.size(secret_spans(F.col("text"))) == 0)
+    return saved(docs.where(F.size(secret_spans(F.col("text"))) == 0), "without-secrets")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm.language_model import score_documents
 from salesmart.llm.text import saved, text_bytes
+from salesmart.llm.word_encoder import encoder, tokenizer_path
 
 
 def peak_bytes(run) -> int:
@@ -47,3 +49,21 @@ def runs_python(df) -> bool:
 def test_scores_of_whole_texts_are_saved(spark):
     docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(20)], "doc_id long, text string")
     assert not runs_python(score_documents(docs))
+
+
+def test_filters_of_whole_texts_save_what_they_keep(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(20)], "doc_id long, text string")
+    # Labels made up for the test.
+    docs.selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("toxicity", "secrets"):
+        assert not runs_python(stages[name](spark, docs, str(tmp_path)))
+
+
+def test_encoder_forgets_words():
+    words = encoder(tokenizer_path())
+    before = [ids.tolist() for ids in words.encode([b"good words", b"words"])]
+    assert words.young
+    words.forget()
+    assert not words.young and not words.old
+    assert [ids.tolist() for ids in words.encode([b"good words", b"words"])] == before
